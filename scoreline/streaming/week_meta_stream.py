@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.operators import leaderboard as L
+from scoreline.plans.results_jobs import WEEK_META_SQL
 from scoreline.session import fresh_dir
 from scoreline.streaming.common import run_until_done, stream_table, write_batch
 
 KEYS = ["venue_id", "quiz_week", "score"]
+# The streamed statistics equal the batch ones.
+WEEK_META_STREAM_SQL = WEEK_META_SQL
 
 
 def start_histogram_stream(results_stream: DataFrame, out: str, checkpoint: str):
