@@ -51,23 +51,25 @@ def apply_runs(start: DataFrame, links: DataFrame) -> DataFrame:
     return known.unionByName(added)
 
 
-def roster_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
-    root = fresh_dir(spark, "roster_stream")
-    start = V.dedupe_keep_first(S.read_table(spark, base, "venue_roster")).select(*V.ROSTER_COLUMNS)
-    start_path = S.write_version(start, f"{root}/start")
+def upsert_listing_stream(spark: SparkSession, captures: DataFrame, start: DataFrame, root: str) -> DataFrame:
+    """Run (or resume) the listing stream kept under ``root``; the roster after the last run."""
+    start_dir, links_path, roster_dir = f"{root}/start", f"{root}/links", f"{root}/roster"
+    start_path = S.latest_version(spark, start_dir) or S.write_version(start.select(*V.ROSTER_COLUMNS), start_dir)
     start = spark.read.schema(S.ROSTER_SCHEMA).parquet(start_path)
-    links_path, roster_dir = f"{root}/links", f"{root}/roster"
 
-    def on_batch(captures: DataFrame, batch_id: int) -> None:
-        write_batch(X.listing_venues(captures), links_path, batch_id)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(X.listing_venues(batch), links_path, batch_id)
         links = spark.read.parquet(links_path).drop("batch_id")
         S.write_version(apply_runs(start, links), roster_dir)
 
-    captures = stream_table(spark, base, "listing_pages")
     query = (captures.writeStream.option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(on_batch).trigger(availableNow=True).start())
     run_until_done(query)
     latest = S.latest_version(spark, roster_dir)
-    if latest is None:
-        return start
-    return spark.read.schema(S.ROSTER_SCHEMA).parquet(latest)
+    return spark.read.schema(S.ROSTER_SCHEMA).parquet(latest) if latest else start
+
+
+def roster_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
+    start = V.dedupe_keep_first(S.read_table(spark, base, "venue_roster"))
+    return upsert_listing_stream(spark, stream_table(spark, base, "listing_pages"), start,
+                                 fresh_dir(spark, "roster_stream"))

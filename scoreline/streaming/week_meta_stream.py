@@ -38,8 +38,13 @@ def latest_histogram(spark: SparkSession, out: str) -> DataFrame:
     return newest.select(*KEYS, "v.n", "v.first_date", "v.first_update")
 
 
-def week_meta_stream(spark: SparkSession, base: str) -> DataFrame:
-    root = fresh_dir(spark, "week_meta_stream")
+def week_meta_from_stream(spark: SparkSession, results_stream: DataFrame, root: str) -> DataFrame:
+    """Run (or resume) the histogram stream kept under ``root``; statistics of all rows seen."""
     out, checkpoint = f"{root}/histogram", f"{root}/checkpoint"
-    run_until_done(start_histogram_stream(stream_table(spark, base, "quiz_results"), out, checkpoint))
+    run_until_done(start_histogram_stream(results_stream, out, checkpoint))
     return L.stats_from_histogram(latest_histogram(spark, out))
+
+
+def week_meta_stream(spark: SparkSession, base: str) -> DataFrame:
+    return week_meta_from_stream(spark, stream_table(spark, base, "quiz_results"),
+                                 fresh_dir(spark, "week_meta_stream"))
