@@ -22,23 +22,27 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def pages(spark: SparkSession, base: str, name: str, columns=None, where=None) -> DataFrame:
-    """Captured pages, spread over every core before the per-page parse.
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over every core when a scan has fewer partitions.
 
-    A page table stored as a few large files scans as a few partitions; the Python
-    parse is the costly step, so the pages are spread round-robin when the scan has
-    fewer partitions than the cluster has cores. A large table scanned from many files
-    already has enough partitions and is not shuffled.
+    Page tables stored as a few large files scan as a few partitions while the Python
+    parse is the costly step; a large table scanned from many files already has enough
+    partitions and is not shuffled.
     """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def pages(spark: SparkSession, base: str, name: str, columns=None, where=None) -> DataFrame:
+    """Captured pages, filtered and pruned at the scan, spread before the per-page parse."""
     df = read_table(spark, base, name)
     if where is not None:
         df = df.where(where)
     if columns:
         df = df.select(*columns)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spread(spark, df)
 
 
 # DuckDB spellings shared by the reference SQL.

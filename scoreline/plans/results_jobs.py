@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.operators import extract as X
+from scoreline.operators import joins as J
 from scoreline.operators import leaderboard as L
 from scoreline.operators import merge as M
 from scoreline.operators import quality as Q
 from scoreline.operators import refresh as R
 from scoreline.operators import roster as V
-from scoreline.plans.common import AS_OF, SQL_WEEK, VENUE_BASE_URL, pages, table
+from scoreline.plans.common import AS_OF, SQL_WEEK, VENUE_BASE_URL, pages, spread, table
 from scoreline.session import fresh_dir
 from scoreline.sources import files as FS
 from scoreline.sources import tables as S
@@ -23,6 +24,18 @@ def _digests(spark: SparkSession, base: str, where=None) -> DataFrame:
     return X.result_page_digests(pages(spark, base, "result_pages", RESULT_PAGE_COLUMNS, where))
 
 
+def _digests_to_read(spark: SparkSession, base: str, actions: DataFrame) -> DataFrame:
+    """Digests of just the pages the refresh reads: venues being re-read, up to their cap.
+
+    The per-venue limits are a size-checked broadcast, so pages of skipped venues and
+    pages beyond the look-back are dropped at the scan and never parsed.
+    """
+    limits = actions.where(F.col("action").isin("scrape_all", "scrape_lookback")).select("venue_id", "max_pages")
+    raw = J.restrict_to(table(spark, base, "result_pages").select(*RESULT_PAGE_COLUMNS), limits, "venue_id", "inner")
+    raw = raw.where(F.col("max_pages").isNull() | (F.col("page") <= F.col("max_pages"))).drop("max_pages")
+    return X.result_page_digests(spread(spark, raw))
+
+
 # ---------------------------------------------------------------- page extraction
 
 def result_table_extract(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +80,9 @@ def capture_plan(spark: SparkSession, base: str, lookback_pages: int = R.LOOKBAC
 
 
 def _new_rows(spark: SparkSession, base: str) -> DataFrame:
-    return R.new_result_rows(_digests(spark, base))
+    """New rows from captured pages, parsed once: the small extracted rows are
+    checkpointed, because the merge reads them twice (refreshed ids and the union)."""
+    return R.new_result_rows(_digests(spark, base)).checkpoint()
 
 
 # ---------------------------------------------------------------- consolidated results
@@ -114,8 +129,9 @@ def refresh_log(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame
     results = table(spark, base, "quiz_results")
     state = R.store_state(V.active_ids(roster), table(spark, base, "result_docs"),
                           results.select("venue_id", "updated_at"))
-    actions = R.refresh_action(state, as_of)
-    log = R.refresh_log(actions, _digests(spark, base), results.select("venue_id", "quiz_date"), as_of)
+    actions = R.refresh_action(state, as_of).checkpoint()
+    digests = _digests_to_read(spark, base, actions).checkpoint()
+    log = R.refresh_log(actions, digests, results.select("venue_id", "quiz_date"), as_of)
     path = fresh_dir(spark, "refresh_log")
     log.write.mode("append").parquet(path)
     return spark.read.parquet(path)
@@ -134,10 +150,10 @@ def quiz_results_refresh(spark: SparkSession, base: str, as_of: str = AS_OF) ->
     stored = table(spark, base, "quiz_results").select(*M.RESULT_COLUMNS)
     state = R.store_state(V.active_ids(roster), table(spark, base, "result_docs"),
                           stored.select("venue_id", "updated_at"))
-    actions = R.refresh_action(state, as_of).cache()
-    digests = _digests(spark, base).checkpoint()
+    actions = R.refresh_action(state, as_of).checkpoint()
+    digests = _digests_to_read(spark, base, actions).checkpoint()
     scraping = actions.where(F.col("action").isin("scrape_all", "scrape_lookback"))
-    new = R.new_result_rows(digests, scraping.select("venue_id", "max_pages"))
+    new = R.new_result_rows(digests, scraping.select("venue_id", "max_pages")).checkpoint()
     root = fresh_dir(spark, "weekly_refresh")
     store = f"{root}/quiz_results"
     S.write_partitioned(stored, store)
@@ -149,7 +165,6 @@ def quiz_results_refresh(spark: SparkSession, base: str, as_of: str = AS_OF) ->
     FS.write_documents(L.venue_documents(merged), f"{root}/venue_quiz_results")
     log = R.refresh_log(actions, digests, stored.select("venue_id", "quiz_date"), as_of)
     log.write.mode("append").parquet(f"{root}/refresh_log")
-    actions.unpersist()
     return S.read_partitioned(spark, store, S.QUIZ_RESULTS_SCHEMA)
 
 
