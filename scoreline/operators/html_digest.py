@@ -142,6 +142,17 @@ def first_with_class(root: Node, cls: str):
     return None
 
 
+def _digest_udf(fn, schema):
+    """A pandas UDF over page HTML that the optimizer evaluates exactly once per page.
+
+    Marked non-deterministic so Catalyst neither pushes a filter on its result below
+    the projection that computes it (nor below a repartition) nor inlines it into
+    several expressions: any of those would parse each page more than once. The parse
+    itself is a pure function of the page.
+    """
+    return F.pandas_udf(fn, schema).asNondeterministic()
+
+
 # ---------------------------------------------------------------- listing pages
 
 LISTING_LINK = T.StructType([
@@ -181,8 +192,7 @@ def listing_links(html: str, link_class: str = "quizBlock-returned",
     return out
 
 
-@F.pandas_udf(LISTING_DIGEST)
-def listing_digest(pages: pd.Series) -> pd.DataFrame:
+def _listing_digest(pages: pd.Series) -> pd.DataFrame:
     links, errors = [], []
     for html in pages:
         try:
@@ -194,6 +204,9 @@ def listing_digest(pages: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"links": links, "error": errors})
 
 
+listing_digest = _digest_udf(_listing_digest, LISTING_DIGEST)
+
+
 # ---------------------------------------------------------------- result pages
 
 REQUIRED_HEADERS = ("Place Ranking", "Team Name", "Score")
@@ -262,8 +275,7 @@ def result_page(html: str) -> dict:
             "error": None}
 
 
-@F.pandas_udf(RESULT_DIGEST)
-def result_page_digest(pages: pd.Series) -> pd.DataFrame:
+def _result_page_digest(pages: pd.Series) -> pd.DataFrame:
     out = []
     for html in pages:
         try:
@@ -274,6 +286,9 @@ def result_page_digest(pages: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["dates", "tables", "pagination", "error"])
 
 
+result_page_digest = _digest_udf(_result_page_digest, RESULT_DIGEST)
+
+
 # ---------------------------------------------------------------- venue pages
 
 VENUE_DIGEST = T.StructType([
@@ -297,8 +312,7 @@ def venue_page(html: str, block_class: str = "venueHero__address") -> dict:
     return {"has_block": True, "lines": lines, "hrefs": hrefs, "title": title, "error": None}
 
 
-@F.pandas_udf(VENUE_DIGEST)
-def venue_page_digest(pages: pd.Series) -> pd.DataFrame:
+def _venue_page_digest(pages: pd.Series) -> pd.DataFrame:
     out = []
     for html in pages:
         try:
@@ -307,3 +321,6 @@ def venue_page_digest(pages: pd.Series) -> pd.DataFrame:
             out.append({"has_block": None, "lines": None, "hrefs": None, "title": None,
                         "error": f"parse_error: {type(exc).__name__}"})
     return pd.DataFrame(out, columns=["has_block", "lines", "hrefs", "title", "error"])
+
+
+venue_page_digest = _digest_udf(_venue_page_digest, VENUE_DIGEST)
