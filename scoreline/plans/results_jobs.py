@@ -58,8 +58,13 @@ def result_page_last_page(spark: SparkSession, base: str) -> DataFrame:
 
 
 def result_page_prefix(spark: SparkSession, base: str) -> DataFrame:
-    """Pages before each venue's first failing page."""
-    return X.page_prefix(X.page_status(_digests(spark, base))).select("venue_id", "page")
+    """Pages before each venue's first failing page.
+
+    The page status is read twice (first failure per venue, then the pages before it),
+    so the few status columns are checkpointed and the pages are parsed once.
+    """
+    status = X.page_status(_digests(spark, base)).checkpoint()
+    return X.page_prefix(status).select("venue_id", "page")
 
 
 def page_quality_checks(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +73,8 @@ def page_quality_checks(spark: SparkSession, base: str) -> DataFrame:
 
 def result_page_cap(spark: SparkSession, base: str, lookback_pages: int = R.LOOKBACK_PAGES) -> DataFrame:
     results = table(spark, base, "quiz_results").select("venue_id")
-    return R.page_cap(_digests(spark, base), results, lookback_pages)
+    pages_read = _digests(spark, base).select("venue_id", "page", "pagination").checkpoint()
+    return R.page_cap(pages_read, results, lookback_pages)
 
 
 def capture_plan(spark: SparkSession, base: str, lookback_pages: int = R.LOOKBACK_PAGES) -> DataFrame:
@@ -80,9 +86,13 @@ def capture_plan(spark: SparkSession, base: str, lookback_pages: int = R.LOOKBAC
 
 
 def _new_rows(spark: SparkSession, base: str) -> DataFrame:
-    """New rows from captured pages, parsed once: the small extracted rows are
-    checkpointed, because the merge reads them twice (refreshed ids and the union)."""
-    return R.new_result_rows(_digests(spark, base)).checkpoint()
+    """New rows from captured pages, parsed once.
+
+    The digests are checkpointed because the prefix rule reads them twice (first
+    failing page per venue, then the pages before it); the extracted rows are
+    checkpointed because the merge reads them twice (refreshed ids and the union).
+    """
+    return R.new_result_rows(_digests(spark, base).checkpoint()).checkpoint()
 
 
 # ---------------------------------------------------------------- consolidated results

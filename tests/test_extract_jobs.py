@@ -99,3 +99,17 @@ def test_listing_rows_collapse_repeated_captures(spark):
                                   "capture_id bigint, run_at timestamp_ntz, region string, url string, html string")
     rows = sorted(X.listing_venues(pages).collect(), key=lambda r: r.position)
     assert [(r.position, r.venue_id, r.lat, r.lon) for r in rows] == [(1, 12, 1.5, None), (2, 12, None, 2.0)]
+
+
+def _python_evals(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("ArrowEvalPython")
+
+
+def test_pages_are_parsed_once_per_plan(spark):
+    pages = pages_frame(spark).repartition(4)
+    digests = X.result_page_digests(pages)
+    # filters on the parse result must stay above the parse, not be copied below it
+    assert _python_evals(X.raw_result_rows(digests)) == 1
+    assert _python_evals(X.clean_result_rows(X.raw_result_rows(digests))) == 1
+    assert _python_evals(X.page_status(digests).where(~F.col("ok"))) == 1
