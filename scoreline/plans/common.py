@@ -25,9 +25,10 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Spread rows round-robin over every core when a scan has fewer partitions.
 
-    Page tables stored as a few large files scan as a few partitions while the Python
-    parse is the costly step; a large table scanned from many files already has enough
-    partitions and is not shuffled.
+    Tables stored as a few files scan as a few partitions, while the per-row work after
+    the scan (the Python page parse, nesting results into documents) is the costly
+    step; a large table scanned from many files already has enough partitions and is
+    not shuffled.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

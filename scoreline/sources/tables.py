@@ -8,6 +8,7 @@ and the partitioned results store replaces only the venue partitions an update t
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -125,7 +126,32 @@ def overwrite_partitions(df: DataFrame, path: str, key: str = "venue_id") -> Non
      .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def partition_listing(spark: SparkSession):
+    """List a folder with one partition folder per key in one wave of tasks.
+
+    Spark lists many partition folders with a distributed job of up to 10,000 tasks,
+    one per folder; for a store of small per-venue folders that is mostly task
+    overhead. While a reader builds its file index (at ``spark.read...load``), the
+    listing uses as many tasks as the cluster has cores, then the session's own
+    setting is restored.
+    """
+    previous = spark.conf.get(LISTING_PARALLELISM, None)
+    spark.conf.set(LISTING_PARALLELISM, str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(LISTING_PARALLELISM)
+        else:
+            spark.conf.set(LISTING_PARALLELISM, previous)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
                      key: str = "venue_id") -> DataFrame:
     cols = [f.name for f in schema.fields]
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    with partition_listing(spark):
+        return spark.read.schema(schema).parquet(path).select(*cols)
