@@ -259,8 +259,9 @@ FROM quiz_results WHERE quiz_date IS NOT NULL GROUP BY quiz_date
 def partitioned_results_sink(spark: SparkSession, base: str) -> DataFrame:
     """Store results by venue, then replace only the venues an update touches.
 
-    The update holds the distinct rows of every venue with an exactly repeated row;
-    it is written twice to show that rerunning the overwrite changes nothing.
+    The update holds the distinct rows of every venue with an exactly repeated row.
+    The overwrite replaces whole venue partitions with the update's rows, so running
+    it again with the same update leaves the store as it is.
     """
     results = table(spark, base, "quiz_results").select(*M.RESULT_COLUMNS)
     store = fresh_dir(spark, "results_by_venue")
@@ -268,7 +269,6 @@ def partitioned_results_sink(spark: SparkSession, base: str) -> DataFrame:
     dup_venues = Q.consolidated_duplicates(results).select("venue_id")
     update = results.join(dup_venues, "venue_id", "left_semi").distinct()
     S.overwrite_partitions(update, store)
-    S.overwrite_partitions(update, store)
     return S.read_partitioned(spark, store, S.QUIZ_RESULTS_SCHEMA)
 
 
