@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from scoreline.session import fresh_dir
 from scoreline.sources import files as FS
 from scoreline.sources import tables as S
@@ -64,3 +66,20 @@ def test_documents_and_json_records_round_trip(spark):
     FS.write_json_records(info, path)
     back = FS.read_json_records(spark, path, S.VENUE_INFO_SCHEMA)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, info.collect()))
+
+
+def test_json_records_fallback_writes_the_same_files(spark):
+    info = spark.createDataFrame(
+        [(9, "1 Main St", None, "1 Main St", None, dt.datetime(2026, 1, 2, 3, 4, 5, 6)),
+         (10, None, "Town, ST 12345-6789", "NA\nNA", "https://venue.example", dt.datetime(2026, 1, 2))],
+        S.VENUE_INFO_SCHEMA)
+    body = info.select("venue_id", F.to_json(F.struct(*info.columns[1:]), {
+        "ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("value"))
+    direct, renamed = fresh_dir(spark, "direct"), fresh_dir(spark, "renamed")
+    FS.write_json_records(info, direct)
+    FS._write_json_records_by_rename(body, renamed, "venue_id")
+    for path in (direct, renamed):
+        back = FS.read_json_records(spark, path, S.VENUE_INFO_SCHEMA)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, info.collect()))
+        names = sorted(r.file_name for r in spark.read.text(path).select(F.col("_metadata.file_name")).collect())
+        assert names == ["10.json", "9.json"]
