@@ -73,11 +73,13 @@ def test_json_records_fallback_writes_the_same_files(spark):
         [(9, "1 Main St", None, "1 Main St", None, dt.datetime(2026, 1, 2, 3, 4, 5, 6)),
          (10, None, "Town, ST 12345-6789", "NA\nNA", "https://venue.example", dt.datetime(2026, 1, 2))],
         S.VENUE_INFO_SCHEMA)
-    body = info.select("venue_id", F.to_json(F.struct(*info.columns[1:]), {
-        "ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("value"))
+    named = info.select(F.concat(F.col("venue_id").cast("string"), F.lit(".json")).alias("name"),
+                        F.to_json(F.struct(*info.columns[1:]), {
+                            "ignoreNullFields": "false",
+                            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("value"))
     direct, renamed = fresh_dir(spark, "direct"), fresh_dir(spark, "renamed")
     FS.write_json_records(info, direct)
-    FS._write_json_records_by_rename(body, renamed, "venue_id")
+    FS._write_named_files_by_rename(named, renamed)
     for path in (direct, renamed):
         back = FS.read_json_records(spark, path, S.VENUE_INFO_SCHEMA)
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, info.collect()))
