@@ -12,6 +12,7 @@ from scoreline.operators import merge as M
 from scoreline.operators import quality as Q
 from scoreline.operators import refresh as R
 from scoreline.operators import roster as V
+from scoreline.plans import results_store as RS
 from scoreline.plans.common import AS_OF, SQL_WEEK, VENUE_BASE_URL, pages, spread, table
 from scoreline.session import fresh_dir
 from scoreline.sources import files as FS
@@ -109,23 +110,20 @@ WHERE q.updated_at = m.f OR m.f IS NULL
 """
 
 
-def replace_by_venue(spark: SparkSession, base: str) -> DataFrame:
+def replace_by_venue(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Refresh the consolidated table; only venues with new rows are rewritten.
 
-    The stored table is kept as a store partitioned by venue; the merged rows of the
-    refreshed venues overwrite just their partitions, so a rerun with the same inputs
-    rewrites the same partitions with the same rows.
+    ``store`` is the venue-partitioned store kept between runs; without one, a fresh
+    store is created from the flat quiz_results table. The merged rows of the refreshed
+    venues overwrite just their partitions, so a rerun with the same inputs rewrites
+    the same partitions with the same rows. Returns the whole store.
     """
-    stored = table(spark, base, "quiz_results").select(*M.RESULT_COLUMNS)
     new = _new_rows(spark, base)
-    store = fresh_dir(spark, "quiz_results_store")
-    S.write_partitioned(stored, store)
-    touched = M.first_write_wins(
-        S.read_partitioned(spark, store, S.QUIZ_RESULTS_SCHEMA)
-        .join(M.refreshed_ids(new), "venue_id", "left_semi")
-        .unionByName(new.select(*M.RESULT_COLUMNS))).checkpoint()
-    S.overwrite_partitions(touched, store)
-    return S.read_partitioned(spark, store, S.QUIZ_RESULTS_SCHEMA)
+    if store is None:
+        store = fresh_dir(spark, "quiz_results_store")
+        RS.create_store(table(spark, base, "quiz_results"), store)
+    RS.merge_into_store(spark, store, new)
+    return RS.read_store(spark, store)
 
 
 def append_refresh(spark: SparkSession, base: str) -> DataFrame:
@@ -147,35 +145,37 @@ def refresh_log(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame
     return spark.read.parquet(path)
 
 
-def quiz_results_refresh(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+def quiz_results_refresh(spark: SparkSession, base: str, as_of: str = AS_OF,
+                         store: str | None = None) -> DataFrame:
     """The whole weekly refresh in one plan over all venues.
 
     refresh_action picks the venues to re-read and how many pages; their captured
     pages before the first failure are extracted, cleaned and merged first-write-wins
-    into the stored rows of those venues only; the consolidated store is rewritten for
-    touched venues, their week documents are written one per venue, and one status
-    row per venue is appended to the refresh log. Returns the consolidated table.
+    into the stored rows of those venues only. One status row per venue is appended to
+    the refresh log, the consolidated store is rewritten for touched venues only, and
+    their week documents are written one per venue. ``store`` is the venue-partitioned
+    store kept between runs; without one, a fresh store is created from the flat
+    quiz_results table. Returns the consolidated table.
     """
+    root = fresh_dir(spark, "weekly_refresh")
+    if store is None:
+        store = f"{root}/quiz_results"
+        RS.create_store(table(spark, base, "quiz_results"), store)
+    stored = RS.read_store(spark, store)
     roster = table(spark, base, "venue_roster")
-    stored = table(spark, base, "quiz_results").select(*M.RESULT_COLUMNS)
     state = R.store_state(V.active_ids(roster), table(spark, base, "result_docs"),
                           stored.select("venue_id", "updated_at"))
     actions = R.refresh_action(state, as_of).checkpoint()
     digests = _digests_to_read(spark, base, actions).checkpoint()
     scraping = actions.where(F.col("action").isin("scrape_all", "scrape_lookback"))
     new = R.new_result_rows(digests, scraping.select("venue_id", "max_pages")).checkpoint()
-    root = fresh_dir(spark, "weekly_refresh")
-    store = f"{root}/quiz_results"
-    S.write_partitioned(stored, store)
-    merged = M.first_write_wins(
-        S.read_partitioned(spark, store, S.QUIZ_RESULTS_SCHEMA)
-        .join(M.refreshed_ids(new), "venue_id", "left_semi")
-        .unionByName(new.select(*M.RESULT_COLUMNS))).checkpoint()
-    S.overwrite_partitions(merged, store)
-    FS.write_documents(L.venue_documents(merged), f"{root}/venue_quiz_results")
+    # The log compares new rows with the dates stored before this refresh, so it is
+    # written before the store's partitions are replaced.
     log = R.refresh_log(actions, digests, stored.select("venue_id", "quiz_date"), as_of)
     log.write.mode("append").parquet(f"{root}/refresh_log")
-    return S.read_partitioned(spark, store, S.QUIZ_RESULTS_SCHEMA)
+    merged = RS.merge_into_store(spark, store, new)
+    FS.write_documents(L.venue_documents(merged), f"{root}/venue_quiz_results")
+    return RS.read_store(spark, store)
 
 
 # ---------------------------------------------------------------- statistics and reports
