@@ -116,13 +116,15 @@ def replace_by_venue(spark: SparkSession, base: str, store: str | None = None) -
     ``store`` is the venue-partitioned store kept between runs; without one, a fresh
     store is created from the flat quiz_results table. The merged rows of the refreshed
     venues overwrite just their partitions, so a rerun with the same inputs rewrites
-    the same partitions with the same rows. Returns the whole store.
+    the same partitions with the same rows; a long-lived store does not take the same
+    capture twice. Returns the whole store.
     """
     new = _new_rows(spark, base)
-    if store is None:
+    long_lived = store is not None
+    if not long_lived:
         store = fresh_dir(spark, "quiz_results_store")
         RS.create_store(table(spark, base, "quiz_results"), store)
-    RS.merge_into_store(spark, store, new)
+    RS.merge_into_store(spark, store, new, once=long_lived)
     return RS.read_store(spark, store)
 
 
@@ -158,7 +160,8 @@ def quiz_results_refresh(spark: SparkSession, base: str, as_of: str = AS_OF,
     quiz_results table. Returns the consolidated table.
     """
     root = fresh_dir(spark, "weekly_refresh")
-    if store is None:
+    long_lived = store is not None
+    if not long_lived:
         store = f"{root}/quiz_results"
         RS.create_store(table(spark, base, "quiz_results"), store)
     stored = RS.read_store(spark, store)
@@ -173,7 +176,7 @@ def quiz_results_refresh(spark: SparkSession, base: str, as_of: str = AS_OF,
     # written before the store's partitions are replaced.
     log = R.refresh_log(actions, digests, stored.select("venue_id", "quiz_date"), as_of)
     log.write.mode("append").parquet(f"{root}/refresh_log")
-    merged = RS.merge_into_store(spark, store, new)
+    merged = RS.merge_into_store(spark, store, new, once=long_lived)
     FS.write_documents(L.venue_documents(merged), f"{root}/venue_quiz_results")
     return RS.read_store(spark, store)
 
