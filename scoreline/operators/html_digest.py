@@ -37,27 +37,35 @@ ASCII_BLANKS = " \t\n\r\f\v"
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "kids", "parent", "_classes")
 
     def __init__(self, tag, attrs, parent):
         self.tag = tag
         self.attrs = attrs
-        self.children = []
+        self.children = []  # elements and text, in document order
+        self.kids = []  # elements only
         self.parent = parent
+        self._classes = None
+
+    def add(self, node):
+        self.children.append(node)
+        self.kids.append(node)
 
     def classes(self):
-        return (self.attrs.get("class") or "").split()
+        if self._classes is None:
+            self._classes = (self.attrs.get("class") or "").split()
+        return self._classes
 
     def elements(self):
-        return [c for c in self.children if isinstance(c, Node)]
+        return self.kids
 
     def iter(self):
         """All descendant elements in document order."""
-        stack = list(reversed(self.elements()))
+        stack = self.kids[::-1]
         while stack:
             node = stack.pop()
             yield node
-            stack.extend(reversed(node.elements()))
+            stack.extend(node.kids[::-1])
 
     def text(self, line_break=" "):
         parts = []
@@ -99,13 +107,13 @@ class _TreeBuilder(HTMLParser):
         elif tag == "p" and current == "p":
             self.stack.pop()
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        self.stack[-1].add(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        self.stack[-1].add(node)
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -238,9 +246,10 @@ def _cells(row: Node):
     return [c for c in row.elements() if c.tag in CELL_TAGS]
 
 
-def result_tables(root: Node, headers=REQUIRED_HEADERS) -> list:
+def result_tables(root: Node, headers=REQUIRED_HEADERS, tables=None) -> list:
+    """Result tables of the page (``tables``: its table elements, if already found)."""
     out = []
-    for table in (n for n in root.iter() if n.tag == "table"):
+    for table in tables if tables is not None else (n for n in root.iter() if n.tag == "table"):
         rows = list(_own_rows(table))
         header_row = next((r for r in rows if any(c.tag == "th" for c in _cells(r))), None)
         if header_row is None:
@@ -269,9 +278,18 @@ def pagination_texts(root: Node, cls: str = "quiz__pag"):
 
 
 def result_page(html: str) -> dict:
+    """Dates, result tables and pagination texts, found in one walk over the page."""
     root = parse_html(html)
-    dates = [trim(n.text()) for n in root.iter() if "quiz__title" in n.classes()]
-    return {"dates": dates, "tables": result_tables(root), "pagination": pagination_texts(root),
+    dates, tables, pagination = [], [], None
+    for node in root.iter():
+        classes = node.classes()
+        if "quiz__title" in classes:
+            dates.append(trim(node.text()))
+        if node.tag == "table":
+            tables.append(node)
+        if pagination is None and "quiz__pag" in classes:
+            pagination = [trim(c.text()) for c in node.elements()]
+    return {"dates": dates, "tables": result_tables(root, tables=tables), "pagination": pagination,
             "error": None}
 
 
