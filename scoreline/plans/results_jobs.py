@@ -244,6 +244,21 @@ FROM c GROUP BY venue_id, quiz_date HAVING count(*) >= 2
 """
 
 
+def team_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Quality report: per venue, team names written in more than one case/blank form."""
+    return Q.team_name_variants(table(spark, base, "quiz_results"))
+
+
+TEAM_NAME_VARIANTS_SQL = """
+WITH d AS (
+  SELECT venue_id, trim(lower(regexp_replace(team, '[ \\t\\n\\r\\f]+', ' ', 'g'))) AS team_key, team,
+         count(*) AS n
+  FROM quiz_results WHERE team IS NOT NULL GROUP BY ALL)
+SELECT venue_id, team_key, count(*) AS n_variants, sum(n)::BIGINT AS n_rows, list_sort(list(team)) AS variants
+FROM d GROUP BY venue_id, team_key HAVING count(*) >= 2
+"""
+
+
 def week_key_modes(spark: SparkSession, base: str) -> DataFrame:
     return Q.week_key_modes(table(spark, base, "quiz_results"))
 
