@@ -73,16 +73,20 @@ def page_quality_checks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def result_page_cap(spark: SparkSession, base: str, lookback_pages: int = R.LOOKBACK_PAGES) -> DataFrame:
+    """Pages to read per venue; only first pages are parsed, page numbers come from the scan."""
     results = table(spark, base, "quiz_results").select("venue_id")
-    pages_read = _digests(spark, base).select("venue_id", "page", "pagination").checkpoint()
-    return R.page_cap(pages_read, results, lookback_pages)
+    # read twice inside the cap (known venues and page counts), so parsed once and kept
+    first_pages = _digests(spark, base, where=F.col("page") == 1).select("venue_id", "page", "pagination").checkpoint()
+    captured = table(spark, base, "result_pages").select("venue_id", "page")
+    return R.page_cap(first_pages, captured, results, lookback_pages)
 
 
 def capture_plan(spark: SparkSession, base: str, lookback_pages: int = R.LOOKBACK_PAGES) -> DataFrame:
     """Result-page URLs to capture next for every active venue."""
     active = V.active_ids(table(spark, base, "venue_roster"))
     results = table(spark, base, "quiz_results").select("venue_id")
-    first_pages = _digests(spark, base, where=F.col("page") == 1)
+    # read twice inside the cap (known venues and page counts), so parsed once and kept
+    first_pages = _digests(spark, base, where=F.col("page") == 1).select("venue_id", "page", "pagination").checkpoint()
     return R.capture_plan(active, results, first_pages, VENUE_BASE_URL, lookback_pages)
 
 

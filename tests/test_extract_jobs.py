@@ -52,7 +52,7 @@ def test_last_page_and_cap(spark):
     assert last[(1, 1)] == (True, 5) and last[(4, 1)] == (False, None) and last[(1, 2)] == (False, None)
     known = spark.createDataFrame([(1,), (4,)], "venue_id bigint")
     cap = {r.venue_id: (r.known, r.last_page, r.page_cap, r.pages_to_read)
-           for r in R.page_cap(digests, known).collect()}
+           for r in R.page_cap(digests, pages_frame(spark).select("venue_id", "page"), known).collect()}
     assert cap == {1: (True, 5, 2, 2), 2: (False, None, None, 0), 4: (True, None, None, 0)}
 
 
