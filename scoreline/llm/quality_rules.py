@@ -123,18 +123,16 @@ def judge(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUME
 
 
 def _without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in tb.blocks([batch]):
-            texts = block.rows.column("text").to_pylist()
-            drops = block.rows.column("removed_lines")
-            start, end, row, key, _ = normalised_lines(block)
-            for i in np.flatnonzero(drops.is_valid().to_numpy(zero_copy_only=False)):
-                a, b = np.searchsorted(row, i), np.searchsorted(row, i, "right")
-                stay = ~np.isin(key[a:b].view(np.int64), drops[int(i)].values.to_numpy())
-                raw = block.data
-                texts[i] = b"\n".join(raw[s:e].tobytes() for s, e in zip(start[a:b][stay], end[a:b][stay], strict=True)).decode()
-            rows = block.rows.set_column(block.rows.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-            yield rows.drop_columns(["removed_lines"])
+    for block in tb.blocks(batches):
+        texts = block.rows.column("text").to_pylist()
+        drops = block.rows.column("removed_lines")
+        start, end, row, key, _ = normalised_lines(block)
+        for i in np.flatnonzero(drops.is_valid().to_numpy(zero_copy_only=False)):
+            a, b = np.searchsorted(row, i), np.searchsorted(row, i, "right")
+            stay = ~np.isin(key[a:b].view(np.int64), drops[int(i)].values.to_numpy())
+            raw = block.data
+            texts[i] = b"\n".join(raw[s:e].tobytes() for s, e in zip(start[a:b][stay], end[a:b][stay], strict=True)).decode()
+        yield tb.replaced(block.rows, "text", texts).drop_columns(["removed_lines"])
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", **limits) -> DataFrame:

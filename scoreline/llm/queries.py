@@ -5,9 +5,10 @@ Each job runs one operator over the whole table and reports its decisions per do
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scoreline.llm import quality_rules
+from scoreline.llm import decontamination, quality_classifier, quality_rules, toxicity
 from scoreline.sources.tables import read_table
 
 
@@ -16,3 +17,34 @@ def document_quality_rules(spark: SparkSession, base: str) -> DataFrame:
     return quality_rules.judge(read_table(spark, base, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "removed_words")
+
+
+def held_out() -> Column:
+    """True for the fifth of the ids that no classifier learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(0)) == 0
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that a document is toxic, learned from the labels that are not held out."""
+    docs = read_table(spark, base, "documents")
+    model = toxicity.train(docs, read_table(spark, base, "labels").where(~held_out()))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that a document is of good quality, learned from the labels that are not held out."""
+    docs = read_table(spark, base, "documents")
+    model = quality_classifier.train(docs, read_table(spark, base, "labels").where(~held_out()))
+    return quality_classifier.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document stand in benchmark items, and in which."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = decontamination.find_items(docs, read_table(spark, base, "benchmark"))
+    return found.select("doc_id", F.col("hit_of").alias("n_words"), decontamination.n_hit().alias("n_hit"),
+                        F.size("hit_items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("hit_items"), ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.size("hit_start") > 0).alias("contaminated"))

@@ -156,3 +156,9 @@ def as_lists(values: np.ndarray, row: np.ndarray, rows: int, kind: pa.DataType)
     """One list per row from values ordered by row."""
     offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=rows))]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+def replaced(rows: pa.RecordBatch, name: str, values: list | np.ndarray) -> pa.RecordBatch:
+    """The rows with other values in one column, of the same type as before."""
+    at = rows.schema.get_field_index(name)
+    return rows.set_column(at, rows.schema.field(at), pa.array(values, rows.schema.field(at).type))
