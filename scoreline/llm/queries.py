@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.llm import decontamination, quality_classifier, quality_rules, toxicity
+from scoreline.llm import decontamination, near_duplicates, quality_classifier, quality_rules, toxicity
 from scoreline.sources.tables import read_table
 
 
@@ -48,3 +48,12 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
                         F.size("hit_items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(F.array_sort("hit_items"), ",").cast("binary"), 256).alias("items_sha256"),
                         (F.size("hit_start") > 0).alias("contaminated"))
+
+
+def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near copies of each document, and the one that stands for it.
+
+    Documents are linked when their sets of three-word shingles are 85 % alike.
+    """
+    found = near_duplicates.near_duplicates(read_table(spark, base, "documents"), size=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", near_duplicates.is_kept().alias("kept"))
