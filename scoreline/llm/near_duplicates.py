@@ -4,10 +4,10 @@ A text is its set of word shingles. Each different set gets a signature of ``VAL
 16-bit minima; two sets with similarity s differ in about (1 - s) of the values. The
 signature is split into chunks so that any two signatures within ``DISTANCE`` differences
 have a chunk with at most one (pigeonhole), and every set is filed under the chunk's values
-with one left out. Sets under one key are compared with the key's hub, the confirmed links
-are joined to components, and only pairs in different components are compared further, so a
-group of many copies costs a few comparisons each, not all pairs. Every link is confirmed
-on the full shingle sets.
+with one left out. Sets under one key are compared with the key's hub and the links joined to
+components; the few sets that their hub's component leaves out are then compared with all
+members of the hub, in blocks. So a group of many copies costs a few comparisons each, not
+all pairs, and every link is confirmed on the full shingle sets.
 
 Texts without words are linked with nothing. A missing id never names a component while
 another id is there. Equal rows get equal results. Sets are named by 64-bit hashes.
@@ -30,6 +30,7 @@ SHINGLE = 5
 SIMILARITY = 80  # percent
 VALUES = 32
 DISTANCE = 15
+BLOCK = 500
 CHUNKS = [np.arange(VALUES)[k::DISTANCE // 2 + 1] for k in range(DISTANCE // 2 + 1)]
 _FLIP, _STEP = tb.mix(np.arange(1, 2 * VALUES + 1, dtype=np.uint64)).reshape(2, -1)
 
@@ -98,16 +99,85 @@ def _sets(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             names=["node", "shingles"])
 
 
-def confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    pairs = written(pairs, "candidates")
-    wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-              .join(nodes.select("node", "owner"), "node").select(F.col("owner").alias("doc_id")))
-    sets = written(docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-                   .mapInArrow(lambda batches: _sets(size, batches), "node long, shingles array<long>"), "shingle-sets")
-    a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    both, sizes = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
-    return pairs.join(a, "a").join(b, "b").where(100 * both >= percent * (sizes - both)).select("a", "b")
+def key_hubs(nodes: DataFrame) -> DataFrame:
+    """Distinct pairs of a node and the hub of a key that both are filed under.
+
+    The hub is the member that shares its keys with the most others, which of a group of
+    edited copies is the one nearest to the original.
+    """
+    filed = nodes.select("node", F.explode("keys").alias("key"))
+    shared = filed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    members = written(filed.join(shared, "key"), "key-members")
+    central = members.groupBy("node").agg(F.round(F.sum(F.log("members")), 6).alias("central"))
+    members = members.select("key", "node").join(central, "node")
+    hubs = members.groupBy(F.col("key").alias("k")).agg(F.max(F.struct("central", "node")).alias("hub"))
+    return written(members.join(hubs, F.col("key") == F.col("k")).select("node", F.col("hub.node").alias("hub"))
+                   .distinct(), "hub-members")
+
+
+def shingle_table(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the nodes, made anew from their texts."""
+    wanted = nodes.select(F.col("owner").alias("wanted_id")).distinct()
+    return written(docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+                   .mapInArrow(lambda batches: _sets(size, batches), "node long, shingles array<long>")
+                   .dropDuplicates(["node"]), "shingle-sets")
+
+
+def hub_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between hubs and their members, confirmed on the full sets."""
+    a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in ("node", "hub"))
+    both, sizes = F.size(F.array_intersect("of_node", "of_hub")), F.size("of_node") + F.size("of_hub")
+    return written(members.where("node <> hub").join(a, "node").join(b, "hub")
+                   .where(100 * both >= percent * (sizes - both)).select(F.col("node").alias("a"), F.col("hub").alias("b")), "links")
+
+
+def _first_links(percent: int, targets: pa.Table, queries: pa.Table) -> pa.Table:
+    """For each query set, one target of every other component that is similar enough."""
+    found: list[tuple[int, int]] = []
+    if len(targets) and len(queries):
+        lists = targets["shingles"].combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        values, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], owner[order]
+        node, part = targets["node"].to_numpy(), targets["component"].to_numpy()
+        own = zip(queries["node"].to_pylist(), queries["component"].to_pylist(), queries["shingles"], strict=True)
+        for name, component, shingles in own:
+            mine = shingles.values.to_numpy()
+            low, high = np.searchsorted(values, mine), np.searchsorted(values, mine, "right")
+            width = high - low
+            at = np.repeat(low - (np.cumsum(width) - width), width) + np.arange(width.sum())
+            both = np.bincount(owner[at], minlength=len(sizes))
+            close = np.flatnonzero((100 * both >= percent * (sizes + len(mine) - both)) & (part != component))
+            found += [(name, int(node[close[k]])) for k in np.unique(part[close], return_index=True)[1]]
+    return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+
+
+def links_past_hubs(members: DataFrame, sets: DataFrame, part: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one hub that are still in different components.
+
+    At least one end of such a link is not in the hub's component. Those nodes are compared
+    with all members of the hub, ``BLOCK`` against ``BLOCK`` at a time; only links come out.
+    """
+    placed = members.join(part, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    centre = placed.where("node = hub").select(F.col("hub").alias("h"), F.col("component").alias("centre"))
+    placed = placed.join(centre, F.col("hub") == F.col("h")).drop("h")
+    sizes = (placed.groupBy(F.col("hub").alias("h")).agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
+        F.ceil(F.count(F.when(F.col("component") != F.col("centre"), 1)) / BLOCK).cast("int").alias("query_blocks"))
+        .where("query_blocks > 0"))
+    placed = written(placed.join(sizes, F.col("hub") == F.col("h")).drop("h"), "open-hubs")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(own)
+        spread = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        rows = rows.select("hub", "node", "component", block, spread).join(sets, "node")
+        return rows.toDF(*rows.columns)  # columns of its own: both sides come from one table
+
+    keys = ("hub", "blocks", "query_blocks")
+    targets = dealt(placed, "blocks", "query_blocks").groupBy(*keys)
+    queries = dealt(placed.where("component <> centre"), "query_blocks", "blocks").groupBy(*keys)
+    return written(targets.cogroup(queries).applyInArrow(lambda t, q: _first_links(percent, t, q), "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILARITY) -> DataFrame:
@@ -117,29 +187,17 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
                        .mapInArrow(lambda batches: _profiles(size, batches),
                                    "doc_id long, text_key binary, node long, n_shingles long, keys array<long>"),
                        "shingle-profiles")
-    nodes = written(profiles.where("node <> 0").groupBy("node").agg(
-        F.min("doc_id").alias("owner"), F.min("n_shingles").alias("n"), F.first("keys").alias("keys")), "shingle-nodes")
-    filed = nodes.select("node", "n", F.explode("keys").alias("key"))
-    hubs = filed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    members = written(filed.join(hubs.select("key", "hub"), "key"), "key-members")
-    links = written(confirmed(docs, nodes, members.where("node <> hub").select(
-        F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), size, percent), "links")
-    part = written(connected_components(links), "components")
-
-    # Under some keys several components meet; their members may still be linked past the hub.
-    grouped = members.join(part, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("key"))
-    open_keys = written(grouped.join(mixed, "key").select("key", "node", "n", "component", "hub"), "open-keys")
-    x, y = (open_keys.where(F.col("node") != F.col("hub")).select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "component")))
-            for s in "xy")
-    fits = 100 * F.least("n_x", "n_y") >= percent * F.greatest("n_x", "n_y")
-    rest = x.join(y, "key").where((F.col("component_x") < F.col("component_y")) & fits).select(
-        F.col("node_x").alias("a"), F.col("node_y").alias("b")).distinct()
-    more = confirmed(docs, nodes, rest, size, percent)
+    nodes = profiles.where("node <> 0").groupBy("node").agg(F.min("doc_id").alias("owner"), F.first("keys").alias("keys"))
+    members = key_hubs(nodes)
+    sets = shingle_table(docs, profiles.join(members.select("node").distinct(), "node", "left_semi")
+                         .groupBy("node").agg(F.min("doc_id").alias("owner")), size)
+    links = hub_links(members, sets, percent)
+    part = connected_components(links)
+    more = links_past_hubs(members, sets, part, percent)
     part = connected_components(links.union(more))
 
-    named = nodes.join(part, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = profiles.where("node <> 0").groupBy("node").agg(F.min("doc_id").alias("owner")).join(part, "node", "left")
+    named = named.withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("owner").alias("component_id"))
     found = named.join(smallest, "component").select("node", "component_id")
     return profiles.join(found, "node", "left").select(

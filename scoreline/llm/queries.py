@@ -8,7 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.llm import decontamination, near_duplicates, quality_classifier, quality_rules, toxicity
+from scoreline.llm import (
+    chunk_dedup,
+    decontamination,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    toxicity,
+)
 from scoreline.sources.tables import read_table
 
 
@@ -57,3 +65,14 @@ def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """
     found = near_duplicates.near_duplicates(read_table(spark, base, "documents"), size=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", near_duplicates.is_kept().alias("kept"))
+
+
+def document_repeated_chunks(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document repeats passages of others, and a digest of the rest."""
+    return chunk_dedup.remove_repeated_chunks(read_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Length bucket and training batch of each document."""
+    return packing.pack(read_table(spark, base, "documents"))
