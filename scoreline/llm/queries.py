@@ -13,6 +13,7 @@ from scoreline.llm import (
     decontamination,
     near_duplicates,
     packing,
+    personal_data,
     quality_classifier,
     quality_rules,
     toxicity,
@@ -76,3 +77,13 @@ def document_repeated_chunks(spark: SparkSession, base: str) -> DataFrame:
 def document_batches(spark: SparkSession, base: str) -> DataFrame:
     """Length bucket and training batch of each document."""
     return packing.pack(read_table(spark, base, "documents"))
+
+
+def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the plain matches and all spans."""
+    docs = read_table(spark, base, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    counts = [F.size(F.filter("plain", lambda x, kind=kind: F.startswith(x, F.lit(f"{kind}:")))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.array_join("plain", ",").cast("binary"), 256).alias("base_sha256"),
+                        F.array_join("spans", ",").alias("spans"))
