@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scoreline.llm import (
     chunk_dedup,
     decontamination,
+    line_dedup,
     near_duplicates,
     packing,
     personal_data,
@@ -87,3 +88,10 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(F.array_join("plain", ",").cast("binary"), 256).alias("base_sha256"),
                         F.array_join("spans", ",").alias("spans"))
+
+
+def document_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """How many lines of each document nearly repeat a line before them, and the length of the rest."""
+    return line_dedup.mark_repeated_lines(read_table(spark, base, "documents").select("doc_id", "text")).select(
+        "doc_id", F.coalesce(F.size("removed_places"), F.lit(0)).cast("long").alias("n_removed_lines"),
+        F.length("text").cast("long").alias("n_chars_kept"), F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
