@@ -1,7 +1,7 @@
 """Fuzzy line dedup: one line of each group of nearly equal lines stays in the corpus.
 
 A line is the set of character strings of ``SHINGLE`` letters that begin at its words (and
-at every letter further inside a longer word), so each character counts. The smallest hash
+every ``SHINGLE`` letters inside a longer word), so each character counts. The smallest hash
 in each of ``BINS`` parts of the hash space is its signature; neighbouring bins are bands.
 Lines that share a band are compared with the band's two hubs by the exact Jaccard
 similarity of their strings, and the links are joined to components. Only DataFrame
@@ -27,19 +27,19 @@ MIN_CHARS = 16
 
 
 def shingles(line: Column) -> Column:
-    """Hashes of the different character strings of a line."""
-    start = rf"(?:(?<!\S)|(?<=\S{{{SHINGLE}}}))(?=(\S.{{0,{SHINGLE - 1}}}))"
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(start), 1), lambda x: F.xxhash64(x)))
+    """The character strings of a line; each step skips to the next word, or ``SHINGLE`` letters on."""
+    return F.regexp_extract_all(line, F.lit(rf"(?=(.{{1,{SHINGLE}}}))\S{{1,{SHINGLE}}}"), 1)
 
 
-def bands(hashes: Column) -> Column:
-    """One key for each two neighbouring signature bins of which at least one is filled."""
-    def least(part: int) -> Column:
-        return F.array_min(F.filter(hashes, lambda h: h.bitwiseAND(F.lit(BINS - 1)) == part))
-
-    signature = F.transform(F.array(F.array(*map(least, range(BINS)))), lambda v: F.array(*(
-        F.when(F.coalesce(v[k], v[(k + 1) % BINS]).isNotNull(), F.xxhash64(F.lit(k), v[k], v[(k + 1) % BINS])) for k in range(BINS))))
-    return F.array_compact(signature[0])
+def line_bands(lines: DataFrame) -> DataFrame:
+    """``node`` and ``key`` of each different line: a key for each two neighbouring signature bins
+    of which at least one is filled. The minima are taken before anything is shuffled."""
+    strings = lines.select("node", F.explode(shingles(F.lower("line"))).alias("string")).select("node", F.xxhash64("string").alias("h"))
+    part = F.col("h").bitwiseAND(F.lit(BINS - 1))
+    signature = strings.groupBy("node").agg(*(F.min(F.when(part == k, F.col("h"))).alias(f"v{k}") for k in range(BINS)))
+    pairs = [(f"v{k}", f"v{(k + 1) % BINS}") for k in range(BINS)]
+    keys = F.array(*(F.when(F.coalesce(a, b).isNotNull(), F.xxhash64(F.lit(k), a, b)) for k, (a, b) in enumerate(pairs)))
+    return signature.select("node", F.explode(F.array_compact(keys)).alias("key"))
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
@@ -48,16 +48,16 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.length("line") >= MIN_CHARS).withColumn("node", F.xxhash64(F.lower("line")))
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, percent: int = SIMILARITY) -> DataFrame:
+def similar_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """Links between different lines that are at least ``percent`` alike."""
-    filed = written(lines.dropDuplicates(["node"]).select("node", F.explode("keys").alias("key")), "line-bands")
+    filed = written(line_bands(numbered_lines(docs)), "line-bands")
     hubs = (filed.groupBy(F.col("key").alias("k")).agg(F.min("node").alias("low"), F.max("node").alias("high"))
             .where("low <> high"))
     pairs = written(filed.join(hubs, F.col("key") == F.col("k")).select("node", F.explode(F.array("low", "high")).alias("hub"))
                     .where("node <> hub").distinct(), "line-pairs")
     wanted = pairs.select(F.col("node").alias("n")).union(pairs.select("hub")).distinct()
     texts = numbered_lines(docs).select("node", "line").join(wanted, F.col("node") == F.col("n"), "left_semi").dropDuplicates(["node"])
-    sets = written(texts.select("node", shingles(F.lower("line")).alias("of")), "line-shingles")
+    sets = written(texts.select("node", F.array_distinct(F.transform(shingles(F.lower("line")), lambda x: F.xxhash64(x))).alias("of")), "line-shingles")
     a, b = (sets.select(F.col("node").alias(x), F.col("of").alias(f"of_{x}")) for x in ("node", "hub"))
     both, sizes = F.size(F.array_intersect("of_node", "of_hub")), F.size("of_node") + F.size("of_hub")
     return (pairs.join(a, "node").join(b, "hub").where(100 * both >= percent * (sizes - both))
@@ -66,11 +66,10 @@ def similar_lines(docs: DataFrame, lines: DataFrame, percent: int = SIMILARITY)
 
 def repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """Lines to remove, as a list of ``places`` for each ``doc_id``."""
-    lines = numbered_lines(docs).select("doc_id", "place", "node", shingles(F.lower("line")).alias("hashes"))
-    lines = written(lines.select("doc_id", "place", "node", bands(F.col("hashes")).alias("keys")), "lines")
-    part = connected_components(similar_lines(docs, lines, percent))
-    placed = (lines.select("doc_id", "place", "node").join(part.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
+    part = connected_components(similar_lines(docs, percent))
+    placed = (numbered_lines(docs).select("doc_id", "place", "node").join(part.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
               .select("doc_id", "place", F.coalesce("component", "node").alias("component")))
+    placed = written(placed, "line-components")
     first = (placed.groupBy(F.col("component").alias("c")).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
              .where("n > 1"))
     return (placed.join(first, F.col("component") == F.col("c")).where(~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
