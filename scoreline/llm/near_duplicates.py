@@ -207,3 +207,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
 def is_kept() -> Column:
     """True for the documents that stand for their component."""
     return F.col("doc_id").eqNullSafe(F.col("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILARITY) -> DataFrame:
+    """One document of each group of near copies, with its own columns: that of the smallest id.
+
+    Equal rows, and different texts with the same id in one group, leave one row.
+    """
+    kept = (near_duplicates(docs, size, percent).where(is_kept())
+            .groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("text_key")).alias("empty"))
+            .agg(F.min("text_key").alias("_key")).select(F.col("component_id").alias("_id"), "_key").distinct())
+    rows = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")))
+    return rows.dropDuplicates(["_id", "_key"]).drop("_id", "_key")
