@@ -17,6 +17,7 @@ from scoreline.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    repeated_strings,
     toxicity,
 )
 from scoreline.sources.tables import read_table
@@ -95,3 +96,9 @@ def document_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     return line_dedup.mark_repeated_lines(read_table(spark, base, "documents").select("doc_id", "text")).select(
         "doc_id", F.coalesce(F.size("removed_places"), F.lit(0)).cast("long").alias("n_removed_lines"),
         F.length("text").cast("long").alias("n_chars_kept"), F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """How many bytes of each document stand in a 50-byte string of an earlier one, and a digest of the rest."""
+    return repeated_strings.remove_repeated_strings(read_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

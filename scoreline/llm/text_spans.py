@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreline.llm import textblocks as tb
 
+LAST_ID = (1 << 63) - 1
 CUT_COLUMNS = "doc_id long, text_key binary, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -37,9 +38,9 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Each document (``doc_id``, ``text_key``, ``text``) without the bytes of ``spans``.
 
-    ``spans`` has rows of ``owner`` (a document's ``doc_id`` and ``text_key``), ``start`` and ``stop``;
-    they may overlap. ``kept`` is the rest of the text as bytes, since a cut may fall inside a letter.
+    ``spans`` has rows of ``id`` (a document's, ``LAST_ID`` for a missing one), ``size`` (bytes of its
+    text), ``start`` and ``stop``; they may overlap. ``kept`` is the rest of the text as bytes, since a cut may fall inside a letter.
     """
-    gathered = spans.groupBy("owner").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    return (docs.withColumn("me", F.struct("doc_id", "text_key"))
-            .join(gathered, F.col("me").eqNullSafe(F.col("owner")), "left").drop("me", "owner").mapInArrow(_cut, CUT_COLUMNS))
+    gathered = spans.groupBy("id", "size").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    me = (F.coalesce("doc_id", F.lit(LAST_ID)) == F.col("id")) & (F.coalesce(F.octet_length("text"), F.lit(0)) == F.col("size"))
+    return docs.join(gathered, me, "left").drop("id", "size").mapInArrow(_cut, CUT_COLUMNS)
