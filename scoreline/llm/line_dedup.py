@@ -73,7 +73,7 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     first = (placed.groupBy(F.col("component").alias("c")).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
              .where("n > 1"))
     return (placed.join(first, F.col("component") == F.col("c")).where(~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
-            .groupBy(F.col("doc_id").alias("owner")).agg(F.collect_set("place").alias("places")))
+            .groupBy(F.col("doc_id").alias("_owner")).agg(F.collect_set("place").alias("places")))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
@@ -86,4 +86,4 @@ def mark_repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame
     gone = repeated_lines(docs, percent).withColumnRenamed("places", "removed_places")
     rest = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("removed_places", place))
     text = F.when(F.col("removed_places").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    return (docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("owner")), "left").drop("owner").withColumn("text", text))
+    return (docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("_owner")), "left").drop("_owner").withColumn("text", text))
