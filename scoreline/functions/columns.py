@@ -104,15 +104,15 @@ def id_from_file_stem(file_name) -> Column:
 
 
 def is_empty_doc(doc) -> Column:
-    return F.trim(col(doc)).isin("{}", "[]")
+    return F.btrim(col(doc), F.lit(" \t\n\r\f\v")).isin("{}", "[]")
 
 
 # ------------------------------------------------------------ addresses
 
-# Address suffix ", ST 99999" at the end of the first line of text.
-ADDRESS_RE = r"(^.*)\,\s([A-Z]{2})\s([0-9]+\z)"
-# The same suffix on its own, for removal.
-ADDRESS_SUFFIX_RE = r"\,\s([A-Z]{2})\s([0-9]+\z)"
+# State and ZIP after a comma and a blank close an address; the text before them is one line.
+_STATE_ZIP = r", ([A-Z]{2})\s([0-9]+)\z"
+ADDRESS_RE = r"\A([^\n]*)" + _STATE_ZIP
+ADDRESS_SUFFIX_RE = _STATE_ZIP
 # Four-digit ZIP extension at the very end.
 ZIP4_RE = r"-[0-9]{4}\z"
 NA_ADDRESS = "NA\nNA"

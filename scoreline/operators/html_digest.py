@@ -81,6 +81,10 @@ class Node:
         return "".join(parts)
 
 
+# Elements that an end tag of a paragraph opened outside them leaves open.
+PARAGRAPH_SCOPE = {"div", "section", "article", "ul", "ol", "li", "table", *CELL_TAGS}
+
+
 class _TreeBuilder(HTMLParser):
     """Lenient tree builder: unknown end tags are ignored, cells and rows close implicitly."""
 
@@ -120,6 +124,8 @@ class _TreeBuilder(HTMLParser):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
+            if tag == "p" and self.stack[i].tag in PARAGRAPH_SCOPE:
+                return  # a stray end of a paragraph does not close the box around it
             if self.stack[i].tag == "table" and tag in CELL_TAGS | {"tr"} | SECTION_TAGS:
                 return
 

@@ -50,8 +50,16 @@ def clean_extracted_results(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_extract_errors(spark: SparkSession, base: str) -> DataFrame:
-    """Per captured page: whether extraction succeeded and, if not, why."""
-    return X.page_status(_digests(spark, base))
+    """Per captured page: whether extraction succeeded and, if not, why.
+
+    The rows of the pages that could be read are written to ``results``, and this table to
+    ``errors``, side by side in a folder of this run.
+    """
+    digests = _digests(spark, base).checkpoint()
+    root = fresh_dir(spark, "page-extract")
+    X.clean_result_rows(X.raw_result_rows(digests, keep=())).write.parquet(f"{root}/results")
+    X.page_status(digests).write.parquet(f"{root}/errors")
+    return spark.read.parquet(f"{root}/errors")
 
 
 def result_page_last_page(spark: SparkSession, base: str) -> DataFrame:

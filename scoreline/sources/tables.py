@@ -7,7 +7,6 @@ and the partitioned results store replaces only the venue partitions an update t
 
 from __future__ import annotations
 
-import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,18 +89,27 @@ def write_version(df: DataFrame, table_dir: str) -> str:
     The version being read by the job is never overwritten; readers pick the newest
     version with :func:`latest_version`.
     """
-    path = f"{table_dir.rstrip('/')}/v={uuid.uuid1().int >> 64:020d}"
+    names = _versions(df.sparkSession, table_dir)
+    path = f"{table_dir.rstrip('/')}/v={int(names[-1][2:]) + 1 if names else 1:020d}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+def _versions(spark: SparkSession, table_dir: str, finished: bool = False) -> list[str]:
+    """Version folders in the order they were begun; ``finished`` leaves out cut writes."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)
-                   if s.isDirectory() and s.getPath().getName().startswith("v="))
+        return []
+    done = spark._jvm.org.apache.hadoop.fs.Path
+    return sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)
+                  if s.isDirectory() and s.getPath().getName().startswith("v=")
+                  and (not finished or fs.exists(done(s.getPath(), "_SUCCESS"))))
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest version that was written to its end."""
+    names = _versions(spark, table_dir, finished=True)
     return f"{table_dir.rstrip('/')}/{names[-1]}" if names else None
 
 

@@ -1,8 +1,8 @@
 """Listing runs as a stream, applied to the roster with the first-seen upsert.
 
-Each micro-batch extracts the venue links of its captures and stores them under its
-batch id. The roster is then recomputed from the starting roster and every link
-extracted so far, and written as a new version. Applying runs in date order has a
+Each micro-batch stores the time of its captures and their venue links under its batch
+id. The roster is then made from the starting roster and the links stored so far, once for
+each listing run the batch reaches, and written as a new version per run. Applying runs in date order has a
 closed form that does not depend on how captures were split into batches:
 
 * a run is the set of captures of one ``run_at`` date, its time ``t`` the greatest
@@ -30,13 +30,18 @@ from scoreline.streaming.common import run_until_done, stream_table, write_batch
 ATTRS = ["url", "lat", "lon", "name", "address"]
 
 
-def apply_runs(start: DataFrame, links: DataFrame) -> DataFrame:
-    """Roster after applying every listing run found in ``links`` in run order."""
+def apply_runs(start: DataFrame, links: DataFrame, captures: DataFrame | None = None) -> DataFrame:
+    """Roster after applying every listing run found in ``links`` in run order.
+
+    ``captures`` has the ``run_at`` of every capture, also of those that list no venue;
+    without it, the times of the links stand for those of the runs.
+    """
     links = (links.where(F.col("venue_id").isNotNull())
              .dropDuplicates(["capture_id", "position"])
              .withColumn("run", F.to_date("run_at")))
-    run_time = links.groupBy("run").agg(F.max("run_at").alias("t"))
-    timed = links.join(run_time, "run")
+    run_time = ((links if captures is None else captures).groupBy(F.to_date("run_at").alias("run"))
+                .agg(F.max("run_at").alias("t")))
+    timed = links.join(F.broadcast(run_time), "run")  # one row per listing run
     first = Window.partitionBy("venue_id").orderBy("run", "capture_id", "position")
     per_id = (timed.withColumn("_rn", F.row_number().over(first)).where("_rn = 1")
               .select("venue_id", *ATTRS, F.col("t").alias("first_t")))
@@ -53,14 +58,22 @@ def apply_runs(start: DataFrame, links: DataFrame) -> DataFrame:
 
 def upsert_listing_stream(spark: SparkSession, captures: DataFrame, start: DataFrame, root: str) -> DataFrame:
     """Run (or resume) the listing stream kept under ``root``; the roster after the last run."""
-    start_dir, links_path, roster_dir = f"{root}/start", f"{root}/links", f"{root}/roster"
+    start_dir, roster_dir = f"{root}/start", f"{root}/roster"
+    links_path, times_path = f"{root}/links", f"{root}/captures"
     start_path = S.latest_version(spark, start_dir) or S.write_version(start.select(*V.ROSTER_COLUMNS), start_dir)
     start = spark.read.schema(S.ROSTER_SCHEMA).parquet(start_path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(X.listing_venues(batch), links_path, batch_id)
-        links = spark.read.parquet(links_path).drop("batch_id")
-        S.write_version(apply_runs(start, links), roster_dir)
+        found = X.listing_venues(batch)
+        write_batch(found, links_path, batch_id)
+        write_batch(batch.select("run_at"), times_path, batch_id)
+        links = spark.read.schema(found.schema).parquet(links_path)
+        times = spark.read.schema(batch.select("run_at").schema).parquet(times_path)
+        reached = batch.agg(F.min(F.to_date("run_at"))).first()[0]
+        runs = times.select(F.to_date("run_at").alias("run")).where(F.col("run") >= F.lit(reached)).distinct()
+        for run in sorted(r.run for r in runs.collect()):
+            until = F.to_date("run_at") <= F.lit(run)
+            S.write_version(apply_runs(start, links.where(until), times.where(until)), roster_dir)
 
     query = (captures.writeStream.option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(on_batch).trigger(availableNow=True).start())

@@ -33,7 +33,7 @@ def test_lenient_int(spark):
 
 
 def test_ids_from_file_names(spark):
-    assert one(spark, C.venue_id_from_file("s"), "2336767042.json") == 2336767042
+    assert one(spark, C.venue_id_from_file("s"), "4400000123.json") == 4400000123
     assert one(spark, C.venue_id_from_file("s"), "123.json.bak") is None
     assert one(spark, C.id_from_file_stem("s"), "123.json.bak") is None
     assert one(spark, C.id_from_file_stem("s"), "notes-1.txt") is None
