@@ -25,10 +25,10 @@ from scoreline.llm.shared import text_key
 from scoreline.llm.text_spans import LAST_ID, without_spans
 
 LENGTH = 50
-GRAM = 16
-SENT_BYTES = 8 << 20
+GRAM = 8
+SENT_BYTES = 2 << 20
 BUCKET_BYTES = 2 << 20
-_CODEC = pa.Codec("zstd", compression_level=1)
+_CODEC = pa.Codec("zstd", compression_level=3)
 
 
 def _packed(values: np.ndarray) -> bytes:
