@@ -12,6 +12,7 @@ from scoreline.operators import merge as M
 from scoreline.operators import quality as Q
 from scoreline.operators import refresh as R
 from scoreline.operators import roster as V
+from scoreline.operators import standings as T
 from scoreline.plans import results_store as RS
 from scoreline.plans.common import AS_OF, SQL_WEEK, VENUE_BASE_URL, pages, spread, table
 from scoreline.session import fresh_dir
@@ -284,6 +285,42 @@ FROM quiz_results WHERE quiz_date IS NOT NULL GROUP BY quiz_date
 """
 
 
+_SQL_DATED = f"SELECT DISTINCT * FROM ({FIRST_WRITE_WINS_MERGE_SQL}) WHERE quiz_date IS NOT NULL"
+
+
+def team_season_standings(spark: SparkSession, base: str) -> DataFrame:
+    """Season table of every venue: quizzes played and won, scores and standing of each team."""
+    return T.season_standings(table(spark, base, "quiz_results"))
+
+
+TEAM_SEASON_STANDINGS_SQL = f"""
+WITH r AS ({_SQL_DATED}),
+b AS (SELECT venue_id, quiz_date, min("placing") AS best FROM r GROUP BY ALL),
+k AS (SELECT *, nullif(lower(trim(regexp_replace(team, '\\s+', ' ', 'g'))), '') AS team_key FROM r),
+t AS (SELECT venue_id, quiz_date, team_key, min("placing") AS p, max(score) AS score
+      FROM k WHERE team_key IS NOT NULL GROUP BY ALL),
+s AS (SELECT venue_id, CAST(year(quiz_date) AS INTEGER) AS season, team_key, count(*) AS n_quizzes,
+             count(*) FILTER (WHERE p = best) AS n_wins, max(score) AS best_score, avg(score) AS mean_score
+      FROM t JOIN b USING (venue_id, quiz_date) GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY venue_id, season ORDER BY n_wins DESC) AS standing FROM s
+"""
+
+
+def venue_results_page(spark: SparkSession, base: str) -> DataFrame:
+    """Each venue's quizzes with week, number of teams and winners, for its page on the dashboard."""
+    return T.quiz_winners(table(spark, base, "quiz_results"))
+
+
+VENUE_RESULTS_PAGE_SQL = f"""
+WITH r AS ({_SQL_DATED}),
+b AS (SELECT venue_id, quiz_date, min("placing") AS best, count(*) AS n_teams FROM r GROUP BY ALL),
+w AS (SELECT venue_id, quiz_date, list_sort(list(DISTINCT team)) AS winners
+      FROM r JOIN b USING (venue_id, quiz_date) WHERE "placing" = best AND team IS NOT NULL GROUP BY ALL)
+SELECT venue_id, quiz_date, {SQL_WEEK} AS quiz_week, n_teams, coalesce(winners, []) AS winners
+FROM b LEFT JOIN w USING (venue_id, quiz_date)
+"""
+
+
 # ---------------------------------------------------------------- stores and exports
 
 def partitioned_results_sink(spark: SparkSession, base: str) -> DataFrame:
