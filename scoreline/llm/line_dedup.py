@@ -28,7 +28,7 @@ MIN_CHARS = 16
 
 def shingles(line: Column) -> Column:
     """The character strings of a line; each step skips to the next word, or ``SHINGLE`` letters on."""
-    return F.regexp_extract_all(line, F.lit(rf"(?=(.{{1,{SHINGLE}}}))\S{{1,{SHINGLE}}}"), 1)
+    return F.regexp_extract_all(line, F.lit(rf"(?=(\S.{{0,{SHINGLE - 1}}}+))\S{{1,{SHINGLE}}}+"), 1)
 
 
 def line_bands(lines: DataFrame) -> DataFrame:
