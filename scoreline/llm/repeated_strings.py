@@ -36,15 +36,18 @@ AROUND = (LENGTH - GRAM) // 2  # each string has so many bytes before or after i
 PART_BYTES = 1 << 17  # hashed at a time, to stay in the processor's cache
 PART_PIECES = 1 << 11
 SORTED_TOGETHER = 2048  # pieces, or all of one anchor
-_CODEC = pa.Codec("zstd", compression_level=3)
+_CODEC = pa.Codec("zstd", compression_level=5)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return len(values.tobytes()).to_bytes(8, "little") + _CODEC.compress(values.tobytes(), asbytes=True)
+    """Compressed values, all first bytes before all second ones, since high bytes are mostly alike."""
+    raw = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + _CODEC.compress(raw, asbytes=True)
 
 
-def _unpacked(raw: bytes, kind) -> np.ndarray:
-    return np.frombuffer(_CODEC.decompress(raw[8:], int.from_bytes(raw[:8], "little"), asbytes=True), kind)
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    raw = _CODEC.decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
+    return np.frombuffer(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.tobytes(), kind)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
