@@ -40,14 +40,12 @@ _CODEC = pa.Codec("zstd", compression_level=5)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Compressed values, all first bytes before all second ones, since high bytes are mostly alike."""
-    raw = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    raw = values.tobytes()
     return len(raw).to_bytes(8, "little") + _CODEC.compress(raw, asbytes=True)
 
 
 def _unpacked(packed: bytes, kind: type) -> np.ndarray:
-    raw = _CODEC.decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
-    return np.frombuffer(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.tobytes(), kind)
+    return np.frombuffer(_CODEC.decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True), kind)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
