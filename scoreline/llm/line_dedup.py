@@ -4,8 +4,10 @@ A line is the set of character strings of ``SHINGLE`` letters that begin at its
 every ``SHINGLE`` letters inside a longer word), so each character counts. The smallest hash
 in each of ``BINS`` parts of the hash space is its signature; neighbouring bins are bands.
 Lines that share a band are compared with the band's two hubs by the exact Jaccard
-similarity of their strings, and the links are joined to components. Only DataFrame
-functions are used, and only hashes are shuffled until a link has to be confirmed.
+similarity of their strings, and the links are joined to components. Lines that are still
+apart from a hub are then joined with the others on their rarest strings, of which two lines
+that are alike always share one. Only DataFrame functions are used, and only hashes are
+shuffled until a link has to be confirmed.
 
 The first line of a component, by document id and place, stays; a missing id comes first.
 Lines of fewer than ``MIN_CHARS`` characters are never removed. A null text stays null; a
@@ -14,7 +16,7 @@ document whose lines all go keeps an empty text. Rows with equal ids keep equal
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.llm.components import connected_components
@@ -48,6 +50,54 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.length("line") >= MIN_CHARS).withColumn("node", F.xxhash64(F.lower("line")))
 
 
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(node, hub)`` that are at least ``percent`` alike, as links ``(a, b)``."""
+    a, b = (sets.select(F.col("node").alias(x), F.col("of").alias(f"of_{x}")) for x in ("node", "hub"))
+    both, sizes = F.size(F.array_intersect("of_node", "of_hub")), F.size("of_node") + F.size("of_hub")
+    return written(pairs.join(a, "node").join(b, "hub").where(100 * both >= percent * (sizes - both))
+                   .select(F.col("node").alias("a"), F.col("hub").alias("b")), "line-links")
+
+
+def rarest_strings(sets: DataFrame, percent: int) -> DataFrame:
+    """The strings of each line, rarest first, up to the last that can be the first one shared
+    with a line ``percent`` alike: ``string``, its place ``at`` and the line's ``size``."""
+    strings = sets.select("node", "component", F.size("of").alias("size"), F.explode("of").alias("string"))
+    common = strings.groupBy(F.col("string").alias("s")).agg(F.count("*").alias("lines"))
+    order = Window.partitionBy("node").orderBy("lines", "string")
+    return (strings.join(common, F.col("string") == F.col("s")).withColumn("at", F.row_number().over(order) - 1)
+            .where((F.col("lines") > 1) & (100 * (F.col("size") - F.col("at")) >= percent * F.col("size")))
+            .select("node", "component", "size", "string", "at"))
+
+
+def pairs_past_hubs(pairs: DataFrame, sets: DataFrame, part: DataFrame, percent: int) -> DataFrame:
+    """Pairs of lines in different components that may be alike, among the lines of all hubs
+    that have a line outside their component.
+
+    Of two lines that are alike, the shorter has the first shared string so near its start
+    that few lines are filed there, however many share a template.
+    """
+    def placed(rows: DataFrame, node: str, component: str) -> DataFrame:
+        found = part.select(F.col("node").alias("n"), F.col("component").alias(component))
+        return rows.join(found, F.col(node) == F.col("n"), "left").drop("n").withColumn(component, F.coalesce(component, node))
+
+    apart = placed(placed(pairs, "node", "own"), "hub", "centre").where("own <> centre").select(F.col("hub").alias("h")).distinct()
+    wanted = pairs.join(apart, F.col("hub") == F.col("h"), "left_semi")
+    wanted = wanted.select(F.col("node").alias("w")).union(wanted.select("hub")).distinct()
+    rare = written(rarest_strings(placed(sets.join(wanted, F.col("node") == F.col("w"), "left_semi"), "node", "component"), percent), "line-strings")
+
+    # A pair in two components has a line outside the largest component of their string.
+    largest = (rare.groupBy(F.col("string").alias("s"), "component").agg(F.count("*").alias("n"))
+               .groupBy("s").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1"))
+    rare = written(rare.join(largest, F.col("string") == F.col("s"))
+                   .select("node", "component", "size", "string", "at", (F.col("component") != F.col("top.component")).alias("outside")), "line-strings")
+    short = rare.where((100 + percent) * (F.col("size") - F.col("at")) >= 2 * percent * F.col("size"))
+    short = short.toDF(*(f"{c}_b" for c in short.columns))
+    alike = (100 + percent) * F.least(F.col("size") - F.col("at"), F.col("size_b") - F.col("at_b")) >= percent * (F.col("size") + F.col("size_b"))
+    met = (F.col("string") == F.col("string_b")) & (F.col("component") != F.col("component_b")) & (F.col("size_b") <= F.col("size")) & alike
+    found = rare.where("outside").join(short, met).union(rare.where("not outside").join(short.where("outside_b"), met))
+    return found.select("node", F.col("node_b").alias("hub")).distinct()
+
+
 def similar_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """Links between different lines that are at least ``percent`` alike."""
     filed = written(line_bands(numbered_lines(docs)), "line-bands")
@@ -58,10 +108,8 @@ def similar_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     wanted = pairs.select(F.col("node").alias("n")).union(pairs.select("hub")).distinct()
     texts = numbered_lines(docs).select("node", "line").join(wanted, F.col("node") == F.col("n"), "left_semi").dropDuplicates(["node"])
     sets = written(texts.select("node", F.array_distinct(F.transform(shingles(F.lower("line")), lambda x: F.xxhash64(x))).alias("of")), "line-shingles")
-    a, b = (sets.select(F.col("node").alias(x), F.col("of").alias(f"of_{x}")) for x in ("node", "hub"))
-    both, sizes = F.size(F.array_intersect("of_node", "of_hub")), F.size("of_node") + F.size("of_hub")
-    return (pairs.join(a, "node").join(b, "hub").where(100 * both >= percent * (sizes - both))
-            .select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    links = confirmed(pairs, sets, percent)
+    return links.union(confirmed(pairs_past_hubs(pairs, sets, connected_components(links), percent), sets, percent))
 
 
 def repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:

@@ -107,6 +107,15 @@ def test_fuzzy_lines_leave_one_of_each_group(spark):
     assert got == {1: f"{line}\nshort", 2: f"short\n{sentence(9, 40)}", 3: None}
 
 
+def test_line_pairs_under_one_template_are_all_found(spark):
+    template = sentence(20, 60)
+    pairs = [f"{template} {sentence(100 + k, 28)}" for k in range(300)]
+    frame = spark.createDataFrame([(2 * k + n, f"{line}{end}") for k, line in enumerate(pairs) for n, end in enumerate(("", " more"))],
+                                  "doc_id long, text string")
+    got = {r.doc_id for r in line_dedup.remove_repeated_lines(frame).where("text <> ''").collect()}
+    assert got == set(range(0, 600, 2))
+
+
 def test_windows_of_items_are_found(docs):
     def found(items):
         frame = docs.sparkSession.createDataFrame(items, "item_id string, text string")
