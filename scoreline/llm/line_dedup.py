@@ -1,7 +1,8 @@
 """Fuzzy line dedup: one line of each group of nearly equal lines stays in the corpus.
 
 A line is the set of character strings of ``SHINGLE`` letters that begin at its words (and
-every ``SHINGLE`` letters inside a longer word), so each character counts. The smallest hash
+at every letter further inside a longer word), so each character counts and an insertion in
+text without blanks changes only the strings around it. The smallest hash
 in each of ``BINS`` parts of the hash space is its signature; neighbouring bins are bands.
 Lines that share a band are compared with the band's two hubs by the exact Jaccard
 similarity of their strings, and the links are joined to components. Lines that are still
@@ -29,8 +30,8 @@ MIN_CHARS = 16
 
 
 def shingles(line: Column) -> Column:
-    """The character strings of a line; each step skips to the next word, or ``SHINGLE`` letters on."""
-    return F.regexp_extract_all(line, F.lit(rf"(?=(\S.{{0,{SHINGLE - 1}}}+))\S{{1,{SHINGLE}}}+"), 1)
+    """The character strings of a line; each step skips to the next word, or one letter on past the first ``SHINGLE``."""
+    return F.regexp_extract_all(line, F.lit(rf"(?=(\S.{{0,{SHINGLE - 1}}}+))(?:(?<!\S)\S{{1,{SHINGLE}}}+|\S)"), 1)
 
 
 def line_bands(lines: DataFrame) -> DataFrame:

@@ -116,6 +116,12 @@ def test_line_pairs_under_one_template_are_all_found(spark):
     assert got == set(range(0, 600, 2))
 
 
+def test_an_insertion_in_text_without_blanks_leaves_lines_alike(spark):
+    line = sentence(30, 80).replace(" ", "")[:300]
+    frame = spark.createDataFrame([(1, line), (2, f"{line[:5]}x{line[5:]}")], "doc_id long, text string")
+    assert [r.text for r in line_dedup.remove_repeated_lines(frame).orderBy("doc_id").collect()] == [line, ""]
+
+
 def test_windows_of_items_are_found(docs):
     def found(items):
         frame = docs.sparkSession.createDataFrame(items, "item_id string, text string")
