@@ -10,9 +10,10 @@ apart from a hub are then joined with the others on their rarest strings, of whi
 that are alike always share one. Only DataFrame functions are used, and only hashes are
 shuffled until a link has to be confirmed.
 
-The first line of a component, by document id and place, stays; a missing id comes first.
+The first line of a component, by document id, text and place, stays; a missing id comes first.
 Lines of fewer than ``MIN_CHARS`` characters are never removed. A null text stays null; a
-document whose lines all go keeps an empty text. Rows with equal ids keep equal lines.
+document whose lines all go keeps an empty text. Rows with
+equal ids and texts keep equal lines; different texts with one id, or without, are told apart.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.llm.components import connected_components
-from scoreline.llm.shared import written
+from scoreline.llm.shared import text_key, written
 
 SHINGLE = 12
 BINS = 8
@@ -46,8 +47,9 @@ def line_bands(lines: DataFrame) -> DataFrame:
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """Lines long enough to compare: ``doc_id``, ``place`` in the document, ``line`` and its ``node`` hash."""
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    """Lines long enough to compare: ``doc_id`` and ``text_key`` of the document, ``place`` in it, ``line`` and its ``node`` hash."""
+    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
+    lines = named.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     return lines.where(F.length("line") >= MIN_CHARS).withColumn("node", F.xxhash64(F.lower("line")))
 
 
@@ -114,15 +116,15 @@ def similar_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
-    """Lines to remove, as a list of ``places`` for each ``doc_id``."""
+    """Lines to remove, as a list of ``places`` for each ``doc_id`` and text."""
     part = connected_components(similar_lines(docs, percent))
-    placed = (numbered_lines(docs).select("doc_id", "place", "node").join(part.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
-              .select("doc_id", "place", F.coalesce("component", "node").alias("component")))
+    placed = (numbered_lines(docs).select("doc_id", "text_key", "place", "node").join(part.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
+              .select("doc_id", "text_key", "place", F.coalesce("component", "node").alias("component")))
     placed = written(placed, "line-components")
-    first = (placed.groupBy(F.col("component").alias("c")).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+    first = (placed.groupBy(F.col("component").alias("c")).agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first"), F.count("*").alias("n"))
              .where("n > 1"))
-    return (placed.join(first, F.col("component") == F.col("c")).where(~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
-            .groupBy(F.col("doc_id").alias("_owner")).agg(F.collect_set("place").alias("places")))
+    return (placed.join(first, F.col("component") == F.col("c")).where(~F.struct("doc_id", "text_key", "place").eqNullSafe(F.col("first")))
+            .groupBy(F.col("doc_id").alias("_owner"), F.col("text_key").alias("_key")).agg(F.collect_set("place").alias("places")))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
@@ -135,4 +137,5 @@ def mark_repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame
     gone = repeated_lines(docs, percent).withColumnRenamed("places", "removed_places")
     rest = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("removed_places", place))
     text = F.when(F.col("removed_places").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    return (docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("_owner")), "left").drop("_owner").withColumn("text", text))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_owner")) & (text_key() == F.col("_key"))
+    return docs.join(gone, same, "left").drop("_owner", "_key").withColumn("text", text)

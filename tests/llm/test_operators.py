@@ -122,6 +122,13 @@ def test_an_insertion_in_text_without_blanks_leaves_lines_alike(spark):
     assert [r.text for r in line_dedup.remove_repeated_lines(frame).orderBy("doc_id").collect()] == [line, ""]
 
 
+def test_texts_without_an_id_lose_only_their_own_lines(spark):
+    a, b, c, d = (sentence(40 + k, 20) for k in range(4))
+    frame = spark.createDataFrame([(None, f"{a}\n{b}"), (None, f"{c}\n{d}"), (None, f"{d}\n{a}")], "doc_id long, text string")
+    left = [line for r in line_dedup.remove_repeated_lines(frame).collect() for line in r.text.split("\n") if line]
+    assert sorted(left) == sorted([a, b, c, d])
+
+
 def test_windows_of_items_are_found(docs):
     def found(items):
         frame = docs.sparkSession.createDataFrame(items, "item_id string, text string")
