@@ -183,6 +183,12 @@ def links_past_hubs(members: DataFrame, sets: DataFrame, part: DataFrame, percen
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILARITY) -> DataFrame:
     """Per document: ``doc_id``, ``text_key``, ``n_shingles`` and ``component_id``, the smallest id
     among the documents that links of at least ``percent`` similarity lead to."""
+    return linked_documents(docs, size, percent).drop("component")
+
+
+def linked_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """As :func:`near_duplicates`, with the ``component`` itself, which tells groups apart whose ids are
+    equal or missing; it is null for texts without words."""
     profiles = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
                        .mapInArrow(lambda batches: _profiles(size, batches),
                                    "doc_id long, text_key binary, node long, n_shingles long, keys array<long>"),
@@ -199,9 +205,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
     named = profiles.where("node <> 0").groupBy("node").agg(F.min("doc_id").alias("owner")).join(part, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("owner").alias("component_id"))
-    found = named.join(smallest, "component").select("node", "component_id")
+    found = named.join(smallest, "component").select("node", "component", "component_id")
     return profiles.join(found, "node", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component")
 
 
 def is_kept() -> Column:
@@ -212,10 +218,12 @@ def is_kept() -> Column:
 def without_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILARITY) -> DataFrame:
     """One document of each group of near copies, with its own columns: that of the smallest id.
 
-    Equal rows, and different texts with the same id in one group, leave one row.
+    Equal rows, and different texts with the same id in one group, leave one row. Texts that are
+    not alike all stay, also if their ids are equal or missing.
     """
-    kept = (near_duplicates(docs, size, percent).where(is_kept())
-            .groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("text_key")).alias("empty"))
-            .agg(F.min("text_key").alias("_key")).select(F.col("component_id").alias("_id"), "_key").distinct())
+    alone = F.when(F.col("component").isNull(), F.struct("doc_id", "text_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    kept = (linked_documents(docs, size, percent).groupBy("component", alone.alias("alone")).agg(first)
+            .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
     rows = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")))
     return rows.dropDuplicates(["_id", "_key"]).drop("_id", "_key")

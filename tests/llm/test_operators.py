@@ -93,6 +93,13 @@ def test_near_copies_share_a_component_and_one_stays(docs):
     assert sorted(r.doc_id for r in kept.where("doc_id <= 5").collect()) == [1, 4, 5]
 
 
+def test_unlike_texts_with_equal_or_missing_ids_all_stay(spark):
+    texts = [sentence(50 + k, 40) for k in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
