@@ -2,8 +2,8 @@
 
 A line is the set of character strings of ``SHINGLE`` letters that begin at its words (and
 at every letter further inside a longer word), so each character counts and an insertion in
-text without blanks changes only the strings around it. The smallest hash
-in each of ``BINS`` parts of the hash space is its signature; neighbouring bins are bands.
+text without blanks changes only the strings around it. The smallest
+hash in each of ``BINS`` parts of the hash space is its signature; neighbouring bins are bands.
 Lines that share a band are compared with the band's two hubs by the exact Jaccard
 similarity of their strings, and the links are joined to components. Lines that are still
 apart from a hub are then joined with the others on their rarest strings, of which two lines
@@ -12,8 +12,8 @@ shuffled until a link has to be confirmed.
 
 The first line of a component, by document id, text and place, stays; a missing id comes first.
 Lines of fewer than ``MIN_CHARS`` characters are never removed. A null text stays null; a
-document whose lines all go keeps an empty text. Rows with
-equal ids and texts keep equal lines; different texts with one id, or without, are told apart.
+document whose lines all go keeps an empty text. Rows with equal ids and
+texts keep equal lines; different texts with one id, or without, are told apart.
 """
 
 from __future__ import annotations
