@@ -5,12 +5,16 @@ Each job runs one operator over the whole table and reports its decisions per do
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.llm import (
+    byte_pairs,
     chunk_dedup,
     decontamination,
+    filter_audit,
     line_dedup,
     near_duplicates,
     packing,
@@ -19,6 +23,7 @@ from scoreline.llm import (
     quality_rules,
     repeated_strings,
     toxicity,
+    whitening,
 )
 from scoreline.sources.tables import read_table
 
@@ -102,3 +107,34 @@ def document_repeated_strings(spark: SparkSession, base: str) -> DataFrame:
     """How many bytes of each document stand in a 50-byte string of an earlier one, and a digest of the rest."""
     return repeated_strings.remove_repeated_strings(read_table(spark, base, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Coordinates of every embedding on the first principal components, scaled to unit variance."""
+    vectors = read_table(spark, base, "embeddings")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
+    return whitening.whiten(vectors.select("vec_id", "embedding"), model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def document_tokens(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
+    """Number and digest of every document's tokens, and a digest of the text they decode to.
+
+    ``vocabulary`` is a byte-level BPE tokenizer file; without one, the 50,257-token file in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    words = byte_pairs.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = byte_pairs.encode(read_table(spark, base, "documents").select("doc_id", "text"), words).drop("text")
+    return byte_pairs.decode(tokens, words).select(
+        "doc_id", F.floor(F.octet_length("tokens") / 4).alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they could be applied in."""
+    return filter_audit.audit(read_table(spark, base, "documents"), read_table(spark, base, "labels"))

@@ -22,3 +22,11 @@ def written(df: DataFrame, label: str) -> DataFrame:
 def text_key(text: str = "text") -> Column:
     """128-bit name of a whole text; a null text has the key of an empty one."""
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
+
+
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a helper column that no column of ``df`` has, in any case of letters."""
+    taken = {c.lower() for c in df.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
