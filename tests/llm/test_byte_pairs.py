@@ -50,6 +50,9 @@ def test_merging_takes_the_leftmost_of_the_lowest_rank():
             rank, k = min(found)
             plain[k:k + 2] = [merged[rank]]
         assert byte_pairs.merge_pairs(tokens, pairs, merged) == plain
+        if tokens:
+            together = byte_pairs.merge_side_by_side([tokens, [0], tokens], byte_pairs.PairTable(pairs, merged), 32)
+            assert together == [np.array(t, "<u4").tobytes() for t in (plain, [0], plain)]
 
 
 def test_other_kinds_of_vocabulary_are_refused(path, tmp_path):
