@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.llm.shared import written
+from scoreline.llm.shared import discard, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = new
         both = now.union(now.select("b", "a"))
         hung = _hang(both, F.col("b") > F.col("a")).where("a <> b")
-        now = written(_hang(hung, F.lit(True)).where("a <> b").distinct(), "links")
+        before, now = now, written(_hang(hung, F.lit(True)).where("a <> b").distinct(), "links")
+        discard(before)
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         now.select(F.col("b"), F.col("b")).distinct())
 

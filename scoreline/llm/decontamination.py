@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.llm import textblocks as tb
+from scoreline.llm.shared import with_others_apart
 
 WINDOW = 10
 MAX_COVERAGE = 0.5
@@ -223,5 +224,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_c
 
     Those of which more than ``max_coverage`` of the words are found go altogether.
     """
-    found = find_items(docs, items, window)
-    return found.where(n_hit() <= max_coverage * F.col("hit_of")).mapInArrow(_cut, docs.schema)
+    def cut(docs: DataFrame) -> DataFrame:
+        found = find_items(docs, items, window)
+        return found.where(n_hit() <= max_coverage * F.col("hit_of")).mapInArrow(_cut, docs.schema)
+
+    return with_others_apart(docs, ("text",), cut)

@@ -11,7 +11,8 @@ that are alike always share one. Only DataFrame functions are used, and only has
 shuffled until a link has to be confirmed.
 
 The first line of a component, by document id, text and place, stays; a missing id comes first.
-Lines of fewer than ``MIN_CHARS`` characters are never removed. A null text stays null; a
+Lines of fewer than ``MIN_CHARS`` characters, where one other letter can be another meaning, only
+repeat equal ones (but for capitals); blank lines stay. A null text stays null; a
 document whose lines all go keeps an empty text. Rows with equal ids and
 texts keep equal lines; different texts with one id, or without, are told apart.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.llm.components import connected_components
-from scoreline.llm.shared import text_key, written
+from scoreline.llm.shared import discard, text_key, unused_name, written
 
 SHINGLE = 12
 BINS = 8
@@ -36,21 +37,24 @@ def shingles(line: Column) -> Column:
 
 
 def line_bands(lines: DataFrame) -> DataFrame:
-    """``node`` and ``key`` of each different line: a key for each two neighbouring signature bins
-    of which at least one is filled. The minima are taken before anything is shuffled."""
+    """``node`` and ``key`` of each different line: a key for each filled signature bin and the next filled one.
+
+    So a key always stands for two strings, unless a line has no second one, and a common string
+    alone brings no unlike lines together. The minima are taken before anything is shuffled.
+    """
     strings = lines.select("node", F.explode(shingles(F.lower("line"))).alias("string")).select("node", F.xxhash64("string").alias("h"))
     part = F.col("h").bitwiseAND(F.lit(BINS - 1))
     signature = strings.groupBy("node").agg(*(F.min(F.when(part == k, F.col("h"))).alias(f"v{k}") for k in range(BINS)))
-    pairs = [(f"v{k}", f"v{(k + 1) % BINS}") for k in range(BINS)]
-    keys = F.array(*(F.when(F.coalesce(a, b).isNotNull(), F.xxhash64(F.lit(k), a, b)) for k, (a, b) in enumerate(pairs)))
-    return signature.select("node", F.explode(F.array_compact(keys)).alias("key"))
+    filled = signature.select("node", F.array_compact(F.array(*(f"v{k}" for k in range(BINS)))).alias("v"))
+    keys = F.transform("v", lambda h, k: F.xxhash64(h, F.get("v", (k + 1) % F.size("v"))))
+    return filled.select("node", F.explode(keys).alias("key"))
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """Lines long enough to compare: ``doc_id`` and ``text_key`` of the document, ``place`` in it, ``line`` and its ``node`` hash."""
+    """Lines that aren't blank: ``doc_id`` and ``text_key`` of the document, ``place`` in it, ``line`` and its ``node`` hash."""
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
     lines = named.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.where(F.length("line") >= MIN_CHARS).withColumn("node", F.xxhash64(F.lower("line")))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64(F.lower("line")))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -74,7 +78,7 @@ def rarest_strings(sets: DataFrame, percent: int) -> DataFrame:
 
 def pairs_past_hubs(pairs: DataFrame, sets: DataFrame, part: DataFrame, percent: int) -> DataFrame:
     """Pairs of lines in different components that may be alike, among the lines of all hubs
-    that have a line outside their component.
+    that have a line outside their component. Bands whose lines were all compared are left out.
 
     Of two lines that are alike, the shorter has the first shared string so near its start
     that few lines are filed there, however many share a template.
@@ -83,36 +87,48 @@ def pairs_past_hubs(pairs: DataFrame, sets: DataFrame, part: DataFrame, percent:
         found = part.select(F.col("node").alias("n"), F.col("component").alias(component))
         return rows.join(found, F.col(node) == F.col("n"), "left").drop("n").withColumn(component, F.coalesce(component, node))
 
+    pairs = pairs.where("crowded")
     apart = placed(placed(pairs, "node", "own"), "hub", "centre").where("own <> centre").select(F.col("hub").alias("h")).distinct()
     wanted = pairs.join(apart, F.col("hub") == F.col("h"), "left_semi")
     wanted = wanted.select(F.col("node").alias("w")).union(wanted.select("hub")).distinct()
-    rare = written(rarest_strings(placed(sets.join(wanted, F.col("node") == F.col("w"), "left_semi"), "node", "component"), percent), "line-strings")
+    strings = written(rarest_strings(placed(sets.join(wanted, F.col("node") == F.col("w"), "left_semi"), "node", "component"), percent), "line-strings")
 
     # A pair in two components has a line outside the largest component of their string.
-    largest = (rare.groupBy(F.col("string").alias("s"), "component").agg(F.count("*").alias("n"))
+    largest = (strings.groupBy(F.col("string").alias("s"), "component").agg(F.count("*").alias("n"))
                .groupBy("s").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1"))
-    rare = written(rare.join(largest, F.col("string") == F.col("s"))
+    rare = written(strings.join(largest, F.col("string") == F.col("s"))
                    .select("node", "component", "size", "string", "at", (F.col("component") != F.col("top.component")).alias("outside")), "line-strings")
+    discard(strings)
     short = rare.where((100 + percent) * (F.col("size") - F.col("at")) >= 2 * percent * F.col("size"))
     short = short.toDF(*(f"{c}_b" for c in short.columns))
     alike = (100 + percent) * F.least(F.col("size") - F.col("at"), F.col("size_b") - F.col("at_b")) >= percent * (F.col("size") + F.col("size_b"))
     met = (F.col("string") == F.col("string_b")) & (F.col("component") != F.col("component_b")) & (F.col("size_b") <= F.col("size")) & alike
     found = rare.where("outside").join(short, met).union(rare.where("not outside").join(short.where("outside_b"), met))
-    return found.select("node", F.col("node_b").alias("hub")).distinct()
+    found = written(found.select("node", F.col("node_b").alias("hub")).distinct(), "line-pairs")
+    discard(rare)
+    return found
 
 
 def similar_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """Links between different lines that are at least ``percent`` alike."""
-    filed = written(line_bands(numbered_lines(docs)), "line-bands")
-    hubs = (filed.groupBy(F.col("key").alias("k")).agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    lines = numbered_lines(docs).where(F.length("line") >= MIN_CHARS)
+    filed = written(line_bands(lines), "line-bands")
+    # With up to three lines in a band, its hubs are compared with all others and so is every pair.
+    hubs = (filed.groupBy(F.col("key").alias("k")).agg(F.min("node").alias("low"), F.max("node").alias("high"), (F.count("*") > 3).alias("crowded"))
             .where("low <> high"))
-    pairs = written(filed.join(hubs, F.col("key") == F.col("k")).select("node", F.explode(F.array("low", "high")).alias("hub"))
-                    .where("node <> hub").distinct(), "line-pairs")
+    pairs = (filed.join(hubs, F.col("key") == F.col("k")).select("node", F.explode(F.array("low", "high")).alias("hub"), "crowded")
+             .where("node <> hub").groupBy("node", "hub").agg(F.max("crowded").alias("crowded")))
+    pairs = written(pairs, "line-pairs")
+    discard(filed)
     wanted = pairs.select(F.col("node").alias("n")).union(pairs.select("hub")).distinct()
-    texts = numbered_lines(docs).select("node", "line").join(wanted, F.col("node") == F.col("n"), "left_semi").dropDuplicates(["node"])
+    texts = lines.select("node", "line").join(wanted, F.col("node") == F.col("n"), "left_semi").dropDuplicates(["node"])
     sets = written(texts.select("node", F.array_distinct(F.transform(shingles(F.lower("line")), lambda x: F.xxhash64(x))).alias("of")), "line-shingles")
     links = confirmed(pairs, sets, percent)
-    return links.union(confirmed(pairs_past_hubs(pairs, sets, connected_components(links), percent), sets, percent))
+    part = connected_components(links)
+    rest = pairs_past_hubs(pairs, sets, part, percent)
+    links = links.union(confirmed(rest, sets, percent))
+    discard(pairs, sets, rest)
+    return links
 
 
 def repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
@@ -124,18 +140,27 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     first = (placed.groupBy(F.col("component").alias("c")).agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first"), F.count("*").alias("n"))
              .where("n > 1"))
     return (placed.join(first, F.col("component") == F.col("c")).where(~F.struct("doc_id", "text_key", "place").eqNullSafe(F.col("first")))
-            .groupBy(F.col("doc_id").alias("_owner"), F.col("text_key").alias("_key")).agg(F.collect_set("place").alias("places")))
+            .groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places")))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """The documents, with their own columns, without the lines that repeat others."""
-    return mark_repeated_lines(docs, percent).drop("removed_places")
+    return _with_places(docs, repeated_lines(docs, percent), unused_name(docs, "places")).select(*docs.columns)
 
 
 def mark_repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
-    """As :func:`remove_repeated_lines`, with the places of the removed lines in ``removed_places``."""
-    gone = repeated_lines(docs, percent).withColumnRenamed("places", "removed_places")
-    rest = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("removed_places", place))
-    text = F.when(F.col("removed_places").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_owner")) & (text_key() == F.col("_key"))
-    return docs.join(gone, same, "left").drop("_owner", "_key").withColumn("text", text)
+    """As :func:`remove_repeated_lines`, with the places of the removed lines in ``removed_places``,
+    in place of a column of that name."""
+    own = [c for c in docs.columns if c.lower() != "removed_places"]
+    marked = _with_places(docs.select(*own), repeated_lines(docs, percent), "removed_places")
+    return marked.select(*own, "removed_places")
+
+
+def _with_places(docs: DataFrame, gone: DataFrame, places: str) -> DataFrame:
+    """The documents without the lines of ``gone``, whose places are added as the column ``places``."""
+    owner, key = unused_name(docs, "owner"), unused_name(docs, "key")
+    gone = gone.select(F.col("doc_id").alias(owner), F.col("text_key").alias(key), F.col("places").alias(places))
+    rest = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains(places, place))
+    text = F.when(F.col(places).isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(owner)) & (text_key() == F.col(key))
+    return docs.join(gone, same, "left").drop(owner, key).withColumn("text", text)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from scoreline.llm import textblocks as tb
 from scoreline.llm.components import connected_components
-from scoreline.llm.shared import text_key, written
+from scoreline.llm.shared import text_key, with_others_apart, written
 
 SHINGLE = 5
 SIMILARITY = 80  # percent
@@ -221,9 +221,12 @@ def without_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int =
     Equal rows, and different texts with the same id in one group, leave one row. Texts that are
     not alike all stay, also if their ids are equal or missing.
     """
-    alone = F.when(F.col("component").isNull(), F.struct("doc_id", "text_key"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
-    kept = (linked_documents(docs, size, percent).groupBy("component", alone.alias("alone")).agg(first)
-            .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
-    rows = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")))
-    return rows.dropDuplicates(["_id", "_key"]).drop("_id", "_key")
+    def first_of_each(docs: DataFrame) -> DataFrame:
+        alone = F.when(F.col("component").isNull(), F.struct("doc_id", "text_key"))
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+        kept = (linked_documents(docs, size, percent).groupBy("component", alone.alias("alone")).agg(first)
+                .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
+        rows = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")))
+        return rows.dropDuplicates(["_id", "_key"]).drop("_id", "_key")
+
+    return with_others_apart(docs, ("doc_id", "text"), first_of_each)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.llm import textblocks as tb
-from scoreline.llm.shared import text_key, written
+from scoreline.llm.shared import text_key, with_others_apart, written
 
 MIN_WORDS = 50
 MAX_DOCUMENTS = 100
@@ -137,7 +137,10 @@ def _without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     """The documents that are kept, with their own columns, without their boilerplate lines."""
-    verdict = (judge(docs, host, **limits).where("kept").groupBy(F.col("host").alias("_host"), F.col("text_key").alias("_key"))
-               .agg(F.first("removed_lines").alias("removed_lines")))
-    return (docs.join(verdict, F.col(host).cast("string").eqNullSafe(F.col("_host")) & (text_key() == F.col("_key")))
-            .drop("_host", "_key").mapInArrow(_without_lines, docs.schema))
+    def apply(docs: DataFrame) -> DataFrame:
+        verdict = (judge(docs, host, **limits).where("kept").groupBy(F.col("host").alias("_host"), F.col("text_key").alias("_key"))
+                   .agg(F.first("removed_lines").alias("removed_lines")))
+        return (docs.join(verdict, F.col(host).cast("string").eqNullSafe(F.col("_host")) & (text_key() == F.col("_key")))
+                .drop("_host", "_key").mapInArrow(_without_lines, docs.schema))
+
+    return with_others_apart(docs, ("doc_id", "text", host), apply)

@@ -111,7 +111,45 @@ def test_fuzzy_lines_leave_one_of_each_group(spark):
     near = line.replace(line.split()[20], "other", 1)
     frame = spark.createDataFrame([(1, f"{line}\nshort"), (2, f"{near}\nshort\n{sentence(9, 40)}"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(frame).collect()}
-    assert got == {1: f"{line}\nshort", 2: f"short\n{sentence(9, 40)}", 3: None}
+    assert got == {1: f"{line}\nshort", 2: sentence(9, 40), 3: None}
+
+
+def test_lines_left_are_those_of_comparing_all_pairs(spark):
+    rng, lines = random.Random(3), ["Yes", "yes", "No", "", " "]
+    for k in range(60):
+        words = sentence(200 + k, rng.randint(3, 40)).split()
+        for _ in range(rng.randint(1, 5)):
+            copy = list(words)
+            for _ in range(rng.randint(0, 3)):
+                copy[rng.randrange(len(copy))] = rng.choice(words)
+            lines.append(" ".join(copy))
+    rng.shuffle(lines)
+
+    def strings(line):
+        return set(re.findall(r"(?=(\S.{0,11}+))(?:(?<!\S)\S{1,12}|\S)", line))
+
+    part = list(range(len(lines)))
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        x, y = lines[a].lower(), lines[b].lower()
+        long = min(len(x), len(y)) >= line_dedup.MIN_CHARS
+        if x.strip() and (x == y or long and 5 * len(strings(x) & strings(y)) >= 4 * len(strings(x) | strings(y))):
+            part = [part[a] if p == part[b] else p for p in part]
+    want = [line for k, line in enumerate(lines) if not line.strip() or part[k] not in part[:k]]
+    docs = spark.createDataFrame([(k // 10, "\n".join(lines[k:k + 10])) for k in range(0, len(lines), 10)], "doc_id long, text string")
+    left = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [line for r in left for line in r.text.split("\n") if line.strip()] == [line for line in want if line.strip()]
+
+
+def test_columns_of_any_name_are_kept(spark):
+    items = spark.createDataFrame([("i1", sentence(2, 12))], "item_id string, text string")
+    stages = (quality_rules.apply_quality_rules, line_dedup.remove_repeated_lines, near_duplicates.without_near_duplicates,
+              lambda d: decontamination.decontaminate(d, items))
+    extra = ["hit_of", "removed_lines", "removed_places", "_key", "places", "owner", "key", "component", "n", "line", "host", "kept"]
+    text = f"{sentence(60, 80)}\n{sentence(61, 80)}"
+    frame = spark.createDataFrame([(1, text, "web", *extra)], ["doc_id", "text", "source", *extra])
+    for stage in stages:
+        left = stage(frame)
+        assert left.columns == frame.columns and [tuple(r) for r in left.collect()] == [(1, text, "web", *extra)]
 
 
 def test_line_pairs_under_one_template_are_all_found(spark):
