@@ -10,9 +10,11 @@ from scoreline.operators import joins as J
 from scoreline.operators import leaderboard as L
 from scoreline.operators import merge as M
 from scoreline.operators import quality as Q
+from scoreline.operators import recovery as RC
 from scoreline.operators import refresh as R
 from scoreline.operators import roster as V
 from scoreline.operators import standings as T
+from scoreline.operators import strength as TS
 from scoreline.plans import results_store as RS
 from scoreline.plans.common import AS_OF, SQL_WEEK, VENUE_BASE_URL, pages, spread, table
 from scoreline.session import fresh_dir
@@ -141,6 +143,23 @@ def replace_by_venue(spark: SparkSession, base: str, store: str | None = None) -
     return RS.read_store(spark, store)
 
 
+def results_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the consolidated results from every copy that is still there, and write them anew.
+
+    The copies are the stored table, the per-venue documents and the captured pages.
+    """
+    stored, documents, captured = (S.read_if_kept(spark, base, n) for n in ("quiz_results", "result_docs", "result_pages"))
+    if captured is not None:
+        digests = X.result_page_digests(spread(spark, captured.select(*RESULT_PAGE_COLUMNS)))
+        captured = (X.clean_result_rows(X.raw_result_rows(digests), keep=("captured_at",))
+                    .withColumnRenamed("captured_at", "updated_at").checkpoint())
+    rebuilt = RC.recover({"table": stored, "documents": None if documents is None else L.flatten_documents(L.venue_docs(documents)),
+                          "pages": captured})
+    path = fresh_dir(spark, "recovered_results")
+    rebuilt.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def append_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The original job's refresh: stored rows plus refreshed venues' merged rows."""
     return M.append_refresh(table(spark, base, "quiz_results"), _new_rows(spark, base))
@@ -306,6 +325,12 @@ SELECT *, rank() OVER (PARTITION BY venue_id, season ORDER BY n_wins DESC) AS st
 """
 
 
+def team_strength(spark: SparkSession, base: str) -> DataFrame:
+    """Every venue's teams rated by their scores, allowing for how hard each quiz was."""
+    kept = M.first_write_wins(table(spark, base, "quiz_results"))
+    return TS.rate_teams(TS.team_scores(kept), fresh_dir(spark, "team-strength"))
+
+
 def venue_results_page(spark: SparkSession, base: str) -> DataFrame:
     """Each venue's quizzes with week, number of teams and winners, for its page on the dashboard."""
     return T.quiz_winners(table(spark, base, "quiz_results"))

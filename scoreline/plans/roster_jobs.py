@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreline.operators import dashboard as D
 from scoreline.operators import extract as X
+from scoreline.operators import nearest as N
 from scoreline.operators import refresh as R
 from scoreline.operators import roster as V
 from scoreline.plans.common import (AS_OF, SQL_ACTIVE, SQL_DEDUPE, SQL_STORED, pages, table)
@@ -175,6 +176,17 @@ FROM s QUALIFY row_no BETWEEN 1 AND 10
 """
 
 
+def nearest_open_venue(spark: SparkSession, base: str) -> DataFrame:
+    """For every venue that dropped out of the latest listing, the nearest one still listed."""
+    roster = table(spark, base, "venue_roster")
+    venues = V.dedupe_keep_first(roster).select(F.col("venue_id").alias("id"), "name", "lat", "lon").checkpoint()
+    active = V.active_ids(roster).withColumnRenamed("venue_id", "id")
+    found = N.nearest(venues.join(active, "id", "left_anti"), venues.join(active, "id", "left_semi"))
+    names = venues.select(F.col("id").alias("nearest_id"), F.col("name").alias("open_name"))
+    return found.join(names, "nearest_id").select(
+        F.col("id").alias("venue_id"), F.col("nearest_id").alias("open_venue_id"), "open_name", "distance_km")
+
+
 # ---------------------------------------------------------------- listing runs
 
 def _listing_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ("venue_roster", "listing_pages", "quiz_results", "result_pages", "result_docs",
@@ -68,19 +69,41 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
+def empty_like(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table, or an empty table of its schema when it does not exist yet."""
+def exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def read_if_kept(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """A stored table, or None when it has been lost."""
+    return read_table(spark, base, name) if exists(spark, table_path(base, name)) else None
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
+    """Read a stored table, or an empty table of its schema when it does not exist yet."""
+    if not exists(spark, path):
         return empty_like(spark, schema)
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+# ---------------------------------------------------------------- tables in parts
+
+def replace_part(df: DataFrame, path: str, key: str, value: str) -> None:
+    """Write ``df`` as the part ``key = value`` of a table, in place of that part only."""
+    (df.withColumn(key, F.lit(value)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key).parquet(path))
+
+
+def read_part(spark: SparkSession, path: str, schema: T.StructType, key: str, value: str) -> DataFrame:
+    """One part of a table; no rows if it was written without any."""
+    whole = T.StructType([*schema.fields, T.StructField(key, T.StringType())])
+    return read_or_empty(spark, path, whole).where(F.col(key) == value).drop(key)
+
+
 # ---------------------------------------------------------------- versioned tables
 
 def write_version(df: DataFrame, table_dir: str) -> str:
