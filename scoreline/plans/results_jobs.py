@@ -374,6 +374,19 @@ SELECT * FROM quiz_results WHERE venue_id NOT IN (SELECT venue_id FROM d)
 """
 
 
+def load_damaged_csv(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Load a results file in which some records are damaged.
+
+    Good rows go to the table ``results`` in ``folder``, damaged records with their reason to the
+    table ``damaged``; both are returned together.
+    """
+    rows = FS.read_damaged_csv(spark, path, S.QUIZ_RESULTS_SCHEMA)
+    rows.where("reason is null").select(*M.RESULT_COLUMNS).write.parquet(f"{folder}/results")
+    rows.where("reason is not null").select("reason", "fields").write.parquet(f"{folder}/damaged")
+    good, damaged = (spark.read.parquet(f"{folder}/{name}") for name in ("results", "damaged"))
+    return good.unionByName(damaged, allowMissingColumns=True)
+
+
 def csv_export_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Export the consolidated results as CSV and read them back with declared types."""
     path = fresh_dir(spark, "quiz_results_csv")

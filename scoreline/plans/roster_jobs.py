@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scoreline.operators import dashboard as D
 from scoreline.operators import extract as X
@@ -12,6 +15,7 @@ from scoreline.operators import refresh as R
 from scoreline.operators import roster as V
 from scoreline.plans.common import (AS_OF, SQL_ACTIVE, SQL_DEDUPE, SQL_STORED, pages, table)
 from scoreline.session import fresh_dir
+from scoreline.sources import shared_tables as SH
 from scoreline.sources import tables as S
 
 STALE_CUTOFF = "2026-12-29 00:00:00"  # midnight of AS_OF's date minus 7 days
@@ -187,6 +191,41 @@ def nearest_open_venue(spark: SparkSession, base: str) -> DataFrame:
         F.col("id").alias("venue_id"), F.col("nearest_id").alias("open_venue_id"), "open_name", "distance_km")
 
 
+SHARED_VENUES_SCHEMA = T.StructType([
+    T.StructField("venue_id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("address", T.StringType()),
+    T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()), T.StructField("listed_at", T.TimestampNTZType()),
+    T.StructField("venue_address", T.StringType()), T.StructField("venue_link", T.StringType()), T.StructField("page_at", T.TimestampNTZType())])
+
+
+def _newest(rows: DataFrame, order: list) -> DataFrame:
+    """One row per venue, the first in ``order``."""
+    return V.dedupe_keep_first(rows.where("venue_id is not null"), order=order)
+
+
+def listing_facts(listing_rows: DataFrame) -> DataFrame:
+    """What the listing says of each venue: the facts of its newest link."""
+    newest = _newest(listing_rows, [F.desc("run_at"), F.desc("capture_id"), F.asc("position")])
+    return newest.select("venue_id", "name", "address", "lat", "lon", F.col("run_at").alias("listed_at"))
+
+
+def page_facts(address_blocks: DataFrame) -> DataFrame:
+    """What each venue's newest page says of it, also if it has no address."""
+    newest = _newest(address_blocks, [F.desc("captured_at"), F.desc("has_block"), F.asc_nulls_last("venue_address"), F.asc_nulls_last("venue_link")])
+    return newest.select("venue_id", "venue_address", "venue_link", F.col("captured_at").alias("page_at"))
+
+
+def shared_venue_table(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Update the table of current venue facts from the listing and from venue pages at the same time."""
+    folder = folder or fresh_dir(spark, "shared_venues")
+    listed = listing_facts(_listing_rows(spark, base)).checkpoint()
+    on_page = page_facts(X.address_block(X.venue_page_digests(pages(spark, base, "venue_pages")))).checkpoint()
+    rules = (SH.set_columns(listed, "venue_id", "listed_at"), SH.set_columns(on_page, "venue_id", "page_at"))
+    with ThreadPoolExecutor(len(rules)) as both:
+        for update in [both.submit(SH.update_shared, spark, folder, SHARED_VENUES_SCHEMA, rule) for rule in rules]:
+            update.result()
+    return SH.read_shared(spark, folder, SHARED_VENUES_SCHEMA)
+
+
 # ---------------------------------------------------------------- listing runs
 
 def _listing_rows(spark: SparkSession, base: str) -> DataFrame:
