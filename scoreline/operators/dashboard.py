@@ -3,7 +3,7 @@ HTML snippets, the directory view and the map markers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions import columns as C
@@ -75,6 +75,11 @@ def dashboard_table(roster: DataFrame, venue_info: DataFrame, venue_base_url: st
             .orderBy(F.col("state").asc_nulls_last(), F.col("name").asc_nulls_last()))
 
 
+def listed_state(address: str = "address") -> Column:
+    """The state at the end of a listing address, or null."""
+    return F.when(F.col(address).rlike(STATE_RE), F.regexp_extract(address, STATE_RE, 1))
+
+
 def directory_page(roster: DataFrame, q: str = "", page_no: int = 1,
                    page_size: int = DIRECTORY_PAGE_SIZE) -> DataFrame:
     """One page of the searchable directory.
@@ -86,8 +91,7 @@ def directory_page(roster: DataFrame, q: str = "", page_no: int = 1,
         raise ValueError("page_no starts at 1")
     venues = dedupe_keep_first(roster).select(
         "venue_id", "name", "address",
-        F.when(F.col("address").rlike(STATE_RE), F.regexp_extract("address", STATE_RE, 1))
-        .alias("state"))
+        listed_state().alias("state"))
     if q:
         needle = F.lit(q.lower())
         hit = (F.coalesce(F.contains(F.lower("name"), needle), F.lit(False))

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreline.operators.standings import team_key
+
 TEAM, QUIZ = ["venue_id", "team_key"], ["venue_id", "quiz_date"]
 PRECISION = 1e-4  # of the mean score
 MAX_STEPS = 200
@@ -21,9 +23,8 @@ MAX_STEPS = 200
 
 def team_scores(results: DataFrame) -> DataFrame:
     """The best score ``y`` of each team in each dated quiz; team names differ by more than case and blanks."""
-    key = F.trim(F.lower(F.regexp_replace("team", r"\s+", " ")))
-    return (results.where("quiz_date is not null and score is not null").withColumn("team_key", key)
-            .where("team_key <> ''").groupBy(*TEAM, "quiz_date").agg(F.max("score").cast("double").alias("y")))
+    return (results.where("quiz_date is not null and score is not null").withColumn("team_key", team_key())
+            .where("team_key is not null").groupBy(*TEAM, "quiz_date").agg(F.max("score").cast("double").alias("y")))
 
 
 def rate_teams(scores: DataFrame, folder: str, precision: float = PRECISION) -> DataFrame:

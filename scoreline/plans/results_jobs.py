@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.operators import extract as X
+from scoreline.operators import history as H
 from scoreline.operators import joins as J
 from scoreline.operators import leaderboard as L
 from scoreline.operators import merge as M
@@ -16,7 +17,7 @@ from scoreline.operators import roster as V
 from scoreline.operators import standings as T
 from scoreline.operators import strength as TS
 from scoreline.plans import results_store as RS
-from scoreline.plans.common import AS_OF, SQL_WEEK, VENUE_BASE_URL, pages, spread, table
+from scoreline.plans.common import AS_OF, SQL_DEDUPE, SQL_WEEK, VENUE_BASE_URL, pages, spread, table
 from scoreline.session import fresh_dir
 from scoreline.sources import files as FS
 from scoreline.sources import tables as S
@@ -325,6 +326,43 @@ SELECT *, rank() OVER (PARTITION BY venue_id, season ORDER BY n_wins DESC) AS st
 """
 
 
+def all_venues_week_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """How every team did in a week among the teams of all venues."""
+    return T.week_ranking(table(spark, base, "quiz_results"))
+
+
+ALL_VENUES_WEEK_RANKING_SQL = f"""
+WITH k AS (SELECT *, nullif(lower(trim(regexp_replace(team, '\\s+', ' ', 'g'))), '') AS team_key FROM ({FIRST_WRITE_WINS_MERGE_SQL})),
+t AS (SELECT CAST(date_trunc('week', quiz_date) AS DATE) AS week_start, venue_id, team_key, max(score) AS score
+      FROM k WHERE quiz_date IS NOT NULL AND score IS NOT NULL AND team_key IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, count(*) OVER w AS n_teams, rank() OVER (w ORDER BY score DESC) AS place, rank() OVER (w ORDER BY score) - 1 AS below
+      FROM t WINDOW w AS (PARTITION BY week_start))
+SELECT week_start, venue_id, team_key, score, n_teams, place, CASE WHEN n_teams > 1 THEN below / (n_teams - 1) END AS share_beaten FROM r
+"""
+
+
+def quiz_activity_report(spark: SparkSession, base: str) -> DataFrame:
+    """How many venues, quizzes and teams there were by state and month."""
+    return T.activity_report(table(spark, base, "quiz_results"), V.dedupe_keep_first(table(spark, base, "venue_roster")))
+
+
+QUIZ_ACTIVITY_REPORT_SQL = f"""
+WITH q AS (SELECT venue_id, quiz_date, count(*) AS n_teams FROM ({_SQL_DATED}) GROUP BY ALL),
+s AS (SELECT venue_id, nullif(regexp_extract(address, ', ([A-Z]{{2}}) [0-9]+(-[0-9]{{4}})?$', 1), '') AS state FROM ({SQL_DEDUPE})),
+j AS (SELECT q.venue_id, n_teams, state, CAST(date_trunc('month', quiz_date) AS DATE) AS month FROM q LEFT JOIN s ON q.venue_id = s.venue_id)
+SELECT CASE grouping(state, month) WHEN 0 THEN 'state_month' WHEN 1 THEN 'state' WHEN 2 THEN 'month' ELSE 'total' END AS level, state, month,
+       count(DISTINCT venue_id) AS n_venues, count(*) AS n_quizzes, sum(n_teams)::BIGINT AS n_teams, median(n_teams) AS median_teams
+FROM j GROUP BY CUBE (state, month) HAVING count(*) > 0
+"""
+
+
+def missing_quiz_weeks(spark: SparkSession, base: str) -> DataFrame:
+    """Holes in every venue's stored weeks, and how many of them its documents or captured pages could fill."""
+    captured = X.clean_result_rows(X.raw_result_rows(_digests(spark, base), keep=())).select("venue_id", "quiz_date")
+    documents = L.flatten_documents(L.venue_docs(table(spark, base, "result_docs"))).select("venue_id", "quiz_date")
+    return H.missing_weeks(table(spark, base, "quiz_results"), captured.union(documents))
+
+
 def team_strength(spark: SparkSession, base: str) -> DataFrame:
     """Every venue's teams rated by their scores, allowing for how hard each quiz was."""
     kept = M.first_write_wins(table(spark, base, "quiz_results"))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from scoreline.operators import dashboard as D
 from scoreline.operators import extract as X
+from scoreline.operators import history as H
 from scoreline.operators import nearest as N
 from scoreline.operators import refresh as R
 from scoreline.operators import roster as V
@@ -237,6 +238,11 @@ def listing_venue_extract(spark: SparkSession, base: str) -> DataFrame:
     return _listing_rows(spark, base)
 
 
+def venue_history(spark: SparkSession, base: str) -> DataFrame:
+    """How each venue was listed over all runs: names, moves, closures and returns."""
+    return H.venue_history(_listing_rows(spark, base))
+
+
 def _run_dates(spark: SparkSession, base: str, n: int) -> list:
     """The ``n`` latest listing run dates (a scan of one column, at most n values back)."""
     runs = table(spark, base, "listing_pages").select(F.to_date("run_at").alias("run")).distinct()
