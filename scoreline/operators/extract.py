@@ -135,6 +135,24 @@ def page_prefix(status: DataFrame) -> DataFrame:
             .drop("first_fail"))
 
 
+def unusable_pages(listing_pages: DataFrame, result_pages: DataFrame, venue_pages: DataFrame) -> DataFrame:
+    """Captured pages of every kind that gave nothing, and why: ``kind``, ``url``, ``captured_at``, ``error``.
+
+    ``no_links``: a listing without venues; ``no_address``: a venue page without address block;
+    the rest as in :func:`result_page_digests`. A capture delivered twice is listed once.
+    """
+    def of(kind: str, pages: DataFrame, at: str, digest, reason) -> DataFrame:
+        parsed = pages.select("url", F.col(at).alias("captured_at"), digest.alias("d"))
+        error = F.coalesce(F.col("d.error"), reason)
+        return parsed.select(F.lit(kind).alias("kind"), "url", "captured_at", error.alias("error"))
+
+    no_table = F.when(F.size("d.tables") == 0, "no_tables").when(F.size("d.dates") < F.size("d.tables"), "fewer_dates_than_tables")
+    found = (of("listing", listing_pages, "run_at", H.listing_digest("html"), F.when(F.size("d.links") == 0, "no_links"))
+             .union(of("result", result_pages, "captured_at", H.result_page_digest("html"), no_table))
+             .union(of("venue", venue_pages, "captured_at", H.venue_page_digest("html"), F.when(~F.col("d.has_block"), "no_address"))))
+    return found.where("error is not null").distinct()
+
+
 # ---------------------------------------------------------------- venue pages
 
 def venue_page_digests(venue_pages: DataFrame) -> DataFrame:

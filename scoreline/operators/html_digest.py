@@ -276,13 +276,6 @@ def result_tables(root: Node, headers=REQUIRED_HEADERS, tables=None) -> list:
     return out
 
 
-def pagination_texts(root: Node, cls: str = "quiz__pag"):
-    block = first_with_class(root, cls)
-    if block is None:
-        return None
-    return [trim(c.text()) for c in block.elements()]
-
-
 def result_page(html: str) -> dict:
     """Dates, result tables and pagination texts, found in one walk over the page."""
     root = parse_html(html)

@@ -66,6 +66,11 @@ def page_extract_errors(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/errors")
 
 
+def unusable_captures(spark: SparkSession, base: str) -> DataFrame:
+    """Captured pages of every kind that gave nothing, with the reason, to capture again or to look into."""
+    return X.unusable_pages(*(pages(spark, base, name) for name in ("listing_pages", "result_pages", "venue_pages")))
+
+
 def result_page_last_page(spark: SparkSession, base: str) -> DataFrame:
     return X.last_page(_digests(spark, base))
 
@@ -129,18 +134,18 @@ WHERE q.updated_at = m.f OR m.f IS NULL
 def replace_by_venue(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Refresh the consolidated table; only venues with new rows are rewritten.
 
-    ``store`` is the venue-partitioned store kept between runs; without one, a fresh
-    store is created from the flat quiz_results table. The merged rows of the refreshed
-    venues overwrite just their partitions, so a rerun with the same inputs rewrites
-    the same partitions with the same rows; a long-lived store does not take the same
-    capture twice. Returns the whole store.
+    ``store`` is the venue-partitioned store kept between runs. The merged rows of the
+    refreshed venues overwrite just their partitions, so a rerun with the same inputs rewrites
+    the same partitions with the same rows; the same capture is not taken twice. Without a
+    store, a fresh one is made from the flat quiz_results table, each venue written once,
+    already merged. Returns the whole store.
     """
     new = _new_rows(spark, base)
-    long_lived = store is not None
-    if not long_lived:
+    if store is None:
         store = fresh_dir(spark, "quiz_results_store")
-        RS.create_store(table(spark, base, "quiz_results"), store)
-    RS.merge_into_store(spark, store, new, once=long_lived)
+        RS.create_store(M.replace_by_venue(table(spark, base, "quiz_results"), new), store)
+    else:
+        RS.merge_into_store(spark, store, new, once=True)
     return RS.read_store(spark, store)
 
 
@@ -189,15 +194,11 @@ def quiz_results_refresh(spark: SparkSession, base: str, as_of: str = AS_OF,
     into the stored rows of those venues only. One status row per venue is appended to
     the refresh log, the consolidated store is rewritten for touched venues only, and
     their week documents are written one per venue. ``store`` is the venue-partitioned
-    store kept between runs; without one, a fresh store is created from the flat
-    quiz_results table. Returns the consolidated table.
+    store kept between runs; without one, a fresh store is made from the flat
+    quiz_results table, each venue written once, already merged. Returns the consolidated table.
     """
     root = fresh_dir(spark, "weekly_refresh")
-    long_lived = store is not None
-    if not long_lived:
-        store = f"{root}/quiz_results"
-        RS.create_store(table(spark, base, "quiz_results"), store)
-    stored = RS.read_store(spark, store)
+    stored = table(spark, base, "quiz_results") if store is None else RS.read_store(spark, store)
     roster = table(spark, base, "venue_roster")
     state = R.store_state(V.active_ids(roster), table(spark, base, "result_docs"),
                           stored.select("venue_id", "updated_at"))
@@ -209,7 +210,12 @@ def quiz_results_refresh(spark: SparkSession, base: str, as_of: str = AS_OF,
     # written before the store's partitions are replaced.
     log = R.refresh_log(actions, digests, stored.select("venue_id", "quiz_date"), as_of)
     log.write.mode("append").parquet(f"{root}/refresh_log")
-    merged = RS.merge_into_store(spark, store, new, once=long_lived)
+    if store is None:
+        store = f"{root}/quiz_results"
+        RS.create_store(M.replace_by_venue(stored, new), store)
+        merged = J.restrict_to(RS.read_store(spark, store), M.refreshed_ids(new), "venue_id")
+    else:
+        merged = RS.merge_into_store(spark, store, new, once=True)
     FS.write_documents(L.venue_documents(merged), f"{root}/venue_quiz_results")
     return RS.read_store(spark, store)
 

@@ -13,7 +13,7 @@ that was cut off is simply run again. ``readings`` is written last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.functions import columns as C
@@ -48,9 +48,12 @@ def venues_to_read(listed: DataFrame, readings: DataFrame, as_of: str, stale_day
             .select("venue_id", known.alias("known"), F.when(known, F.lit(lookback_pages)).alias("max_pages")))
 
 
-def collect_week(spark: SparkSession, state: str, listed: DataFrame, result_pages: DataFrame, as_of: str) -> None:
+def collect_week(spark: SparkSession, state: str, listed: DataFrame, result_pages: DataFrame, as_of: str) -> dict[str, int]:
     """One run at ``as_of`` over the venues it lists: read those that are due and store what is new.
 
+    Returns how many venues were read and were empty, and how many rows were added, as counted
+    while they were written; after a lost executor, repeated tasks may count twice.
+
     Quiz dates already stored for a venue keep their rows; other dates add all theirs, repeats
     included. Rows dated after the run are not seen yet. Rows without a date count as one date.
     """
@@ -66,7 +69,8 @@ def collect_week(spark: SparkSession, state: str, listed: DataFrame, result_page
     dates = stored.select("venue_id", "quiz_date").distinct()
     same = (F.col("n.venue_id") == F.col("s.venue_id")) & F.col("n.quiz_date").eqNullSafe(F.col("s.quiz_date"))
     new = seen.alias("n").join(dates.alias("s"), same, "left_anti").select(*M.RESULT_COLUMNS)
-    S.replace_part(new, f"{state}/results", "run", as_of)
+    added, read = Observation(), Observation()
+    S.replace_part(new.observe(added, F.count("*").alias("rows")), f"{state}/results", "run", as_of)
 
     new = S.read_part(spark, f"{state}/results", S.QUIZ_RESULTS_SCHEMA, "run", as_of)
     whole = stored.join(reading, "venue_id", "left_semi").unionByName(new)
@@ -77,7 +81,9 @@ def collect_week(spark: SparkSession, state: str, listed: DataFrame, result_page
     found = new.select("venue_id").distinct().withColumn("found", F.lit(True))
     readings = reading.join(found, "venue_id", "left").select(
         "venue_id", C.ntz(as_of).alias("read_at"), (~F.col("known") & F.col("found").isNull()).alias("is_empty"))
+    readings = readings.observe(read, F.count("*").alias("venues"), F.count_if("is_empty").alias("empty"))
     S.replace_part(readings, f"{state}/readings", "run", as_of)
+    return {"rows_added": added.get["rows"], "venues_read": read.get["venues"], "venues_empty": read.get["empty"]}
 
 
 def stored_results(spark: SparkSession, state: str) -> DataFrame:

@@ -113,3 +113,14 @@ def test_pages_are_parsed_once_per_plan(spark):
     assert _python_evals(X.raw_result_rows(digests)) == 1
     assert _python_evals(X.clean_result_rows(X.raw_result_rows(digests))) == 1
     assert _python_evals(X.page_status(digests).where(~F.col("ok"))) == 1
+
+
+def test_pages_that_gave_nothing_are_listed_with_the_reason(spark):
+    # Made-up pages.
+    stamp = dt.datetime(2026, 3, 1)
+    listing = '<div class="find__col find__col--list"><a class="quizBlock-returned" data-podio="5" href="x">v</a></div>'
+    frames = [spark.createDataFrame([(u, stamp, h) for u, h in rows], f"url string, {at} timestamp_ntz, html string") for at, rows in (
+        ("run_at", [("good", listing), ("bare", "<p>"), ("bare", "<p>")]), ("captured_at", [("closed", "")]),
+        ("captured_at", [("home", "<div class='venueHero__address'>1 Road</div>"), ("gone", "<h1>Closed</h1>")]))]
+    got = {(r.kind, r.url, r.error) for r in X.unusable_pages(*frames).collect()}
+    assert got == {("listing", "bare", "no_links"), ("result", "closed", "no_tables"), ("venue", "gone", "no_address")}

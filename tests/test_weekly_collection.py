@@ -68,3 +68,14 @@ def test_what_a_run_reads(spark):
     listed = spark.createDataFrame([(k,) for k in (1, 2, 3, 4, 5)], "venue_id bigint")
     got = W.venues_to_read(listed, readings, "2026-03-15 06:00:00").collect()
     assert sorted((r.venue_id, r.known, r.max_pages) for r in got) == [(1, True, 2), (5, False, None)]
+
+
+def test_a_run_reports_what_it_did(spark, sf001):
+    listed, pages = (read_table(spark, sf001, "result_pages").select("venue_id").distinct(), read_table(spark, sf001, "result_pages"))
+    state = fresh_dir(spark, "state")
+    listed = listed.union(spark.createDataFrame([(-1,)], "venue_id bigint"))
+    counts = W.collect_week(spark, state, listed, pages, "2027-01-03 06:00:00")
+    assert counts["rows_added"] == W.stored_results(spark, state).count() > 0
+    assert counts["venues_read"] == listed.count() and counts["venues_empty"] >= 1
+    later = W.collect_week(spark, state, listed, pages, "2027-01-04 06:00:00")
+    assert later == {"rows_added": 0, "venues_read": 0, "venues_empty": 0}
