@@ -4,7 +4,7 @@ A team's best score in a quiz is taken as the overall mean plus the team's stren
 quiz's ease; both are pulled towards zero, so a team seen once isn't rated by that quiz alone.
 The quizzes are eliminated from the equations, and conjugate gradients solve for the teams. A
 step is two joins over the score table, each followed by a sum that is combined before it is
-shuffled; the driver only sees three numbers a step.
+shuffled; the driver only sees a few numbers a step.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scoreline.operators.standings import team_key
 
 TEAM, QUIZ = ["venue_id", "team_key"], ["venue_id", "quiz_date"]
-PRECISION = 1e-4  # of the mean score
+PRECISION = 2e-4  # of the mean score
 MAX_STEPS = 200
 
 
@@ -57,18 +57,24 @@ def rate_teams(scores: DataFrame, folder: str, precision: float = PRECISION) ->
     state = teams.join(through_quizzes(away, "away"), TEAM).select(
         *TEAM, "n", F.lit(0.0).alias("a"), (F.col("away") - F.col("shared")).alias("r"))
     state = written(state.withColumn("p", F.col("r") / (F.col("n") + 1)))
+
+    def residual() -> tuple[float, float]:
+        """Its damped square over all teams, and its length in the worst venue."""
+        square = F.col("r") * F.col("r")
+        return (state.groupBy("venue_id").agg(F.sum(square / (F.col("n") + 1)).alias("size"), F.sqrt(F.sum(square)).alias("length"))
+                .agg(F.sum("size"), F.max("length")).first())
+
+    size, worst = residual()
     for _ in range(MAX_STEPS):
-        size, worst = (state.groupBy("venue_id").agg(F.sum(F.col("r") * F.col("r") / (F.col("n") + 1)).alias("size"),
-                                                     F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("length"))
-                       .agg(F.sum("size"), F.max("length")).first())
         if worst <= precision * abs(mean):
             break
         shared = through_quizzes(scores.join(state.select(*TEAM, "p"), TEAM), "p")
         state = written(state.join(shared, TEAM).withColumn("q", (F.col("n") + 1) * F.col("p") - F.col("shared")).drop("shared"))
         step = size / state.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
         state = state.withColumns({"a": F.col("a") + step * F.col("p"), "r": F.col("r") - step * F.col("q")}).drop("q")
-        turn = state.agg(F.sum(F.col("r") * F.col("r") / (F.col("n") + 1))).first()[0] / size
-        state = state.withColumn("p", F.col("r") / (F.col("n") + 1) + turn * F.col("p"))
+        before = size
+        size, worst = residual()
+        state = state.withColumn("p", F.col("r") / (F.col("n") + 1) + size / before * F.col("p"))
     else:
         raise RuntimeError(f"team ratings are not precise after {MAX_STEPS} steps")
     return state.select(*TEAM, F.col("n").alias("n_quizzes"), (F.col("a") + mean).alias("strength"))

@@ -424,7 +424,7 @@ def load_damaged_csv(spark: SparkSession, path: str, folder: str) -> DataFrame:
     Good rows go to the table ``results`` in ``folder``, damaged records with their reason to the
     table ``damaged``; both are returned together.
     """
-    rows = FS.read_damaged_csv(spark, path, S.QUIZ_RESULTS_SCHEMA)
+    rows = FS.read_damaged_csv(spark, path, S.QUIZ_RESULTS_SCHEMA).checkpoint()  # read once for both tables
     rows.where("reason is null").select(*M.RESULT_COLUMNS).write.parquet(f"{folder}/results")
     rows.where("reason is not null").select("reason", "fields").write.parquet(f"{folder}/damaged")
     good, damaged = (spark.read.parquet(f"{folder}/{name}") for name in ("results", "damaged"))
