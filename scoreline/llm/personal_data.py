@@ -2,16 +2,18 @@
 
 E-mail addresses, IP addresses, payment card and phone numbers in their plain forms are
 found by patterns. Other tokens with digits or an at sign are labelled by a random field
-over each document: neighbouring tokens and repeated tokens (same digits, or same letters)
-share potentials, and loopy message passing carries a label from one writing of a value to
-the others. Its weights are fitted on a bounded sample of documents with the patterns'
-matches as labels. Pattern matches always stay; the field only adds spans it is sure of.
+over each document: neighbouring tokens and repeated tokens (the same last digits, or the same
+word) share potentials, and loopy message passing carries a label from one writing of a value to
+the others. Its weights are fitted on a bounded sample of whole documents, with the patterns'
+matches as labels and some of them repeated in other forms. Pattern matches always stay; the
+field only adds spans it is sure of.
 
 Spans count code points; a null text has none. Repeated rows get equal spans.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from scoreline.llm import textblocks as tb
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 4000
+SAMPLE = 2000
 SURE = 0.95
 ROUNDS = 8
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,7 +34,11 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\s\"'<>,;=]*[0-9@][^\s\"'<>,;=]*")
+# An address with or without blanks around its sign; digit groups parted by blanks, dots, dashes or
+# brackets, 24 digits at most; any other word with a digit or an at sign.
+_TOKEN = re.compile(r"[\w.%+-]+\x20?@\x20?[\w.-]+|(?<![\w@.-])[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){0,23}(?![0-9A-Za-z_@])|"
+                    r"[^\s\"'<>,;=]*[0-9@][^\s\"'<>,;=]*")
+_ADDRESS = re.compile(r"[\w.%+-]+\x20?@\x20?[\w-]+(?:\.[\w-]+)+")
 _OUTER = ".:!?*#$%&|()[]{}"
 
 Span = tuple[str, int, int]
@@ -83,6 +89,41 @@ class Tokens:
     links: np.ndarray  # rows: token, token, 0 for neighbours or 1 for repeated tokens
 
 
+def same_value(word: str, digits: str) -> str:
+    """What different writings of one value have in common: the last digits of a number, which a
+    country code or a leading zero doesn't change, or the word without blanks and capitals."""
+    if "@" in word or len(digits) < 7:
+        return word.lower().replace(" ", "")
+    return digits[-7:]
+
+
+def other_writing(kind: str, value: str, rng: random.Random) -> str:
+    """The value in a form that the patterns don't match."""
+    groups = re.findall("[0-9]+", value)
+    if kind == "email":
+        return value.replace("@", " @ ")
+    if kind == "phone":
+        digits = "".join(groups)
+        local = "0" + digits[2:]
+        return rng.choice([" ".join(groups), digits, f"{local[:3]}-{local[3:6]}-{local[6:]}", f"({local[:4]}) {local[4:]}"])
+    return rng.choice([".", ". ", "--"] if kind == "card" else ["-", " . "]).join(groups)
+
+
+def with_other_writings(text: str, rng: random.Random) -> tuple[str, list[Span]]:
+    """The text followed by its matches in other forms, which keep their label, and by equally written
+    values that no match has, which have none: only the link between the writings tells them apart.
+    Both stand there twice and in any order, so their neighbours say little."""
+    spans = plain_spans(text)
+    for kind, start, end in rng.sample(spans, min(len(spans), 4)):
+        value = text[start:end]
+        strange = "".join(rng.choice("0123456789") if c.isdigit() else rng.choice("abcdefghij") if c.isalpha() else c for c in value)
+        for same, shown in rng.sample([(True, value), (False, strange)] * 2, 4):
+            text += "\n" + (written := other_writing(kind, shown, rng))
+            if same:
+                spans.append((kind, len(text) - len(written), len(text)))
+    return text, spans
+
+
 def tokens_of(text: str, spans: list[Span]) -> Tokens:
     place, features, links, last = [], [], [], {}
     for m in _TOKEN.finditer(text):
@@ -92,7 +133,7 @@ def tokens_of(text: str, spans: list[Span]) -> Tokens:
             continue
         digits = "".join(c for c in word if "0" <= c <= "9")
         letters = sum(c.isalpha() for c in word)
-        key = digits if len(digits) >= 7 else word.lower()
+        key = same_value(word, digits)
         if place:
             links.append((len(place) - 1, len(place), 0))
         if key in last and len(key) >= 6:
@@ -101,6 +142,7 @@ def tokens_of(text: str, spans: list[Span]) -> Tokens:
         place.append((start, start + len(word)))
         row = np.zeros(32)
         row[[0, 1 + min(len(digits), 19) // 2, 11 + min(letters, 8) // 2, 16 + min(word.count("."), 4), 21 + min(word.count("-"), 3)]] = 1
+        row[30] = _ADDRESS.fullmatch(word) is not None
         row[25:30] = "@" in word, word[0] == "+", "(" in word, letters == 0, text[max(0, start - 3):start].endswith(("+", ") "))
         features.append(row)
     label = np.zeros(len(place), np.int64)
@@ -118,7 +160,7 @@ class FieldModel:
     pair: np.ndarray       # kind of link x label x label
 
 
-def fit(documents: list[Tokens], steps: int = 300, rate: float = 2.0, ridge: float = 1e-4) -> FieldModel:
+def fit(documents: list[Tokens], steps: int = 600, rate: float = 0.3, ridge: float = 1e-5) -> FieldModel:
     """Weights of the largest pseudo-likelihood: every token is predicted from its features and its links' labels."""
     n, base, links = len(KINDS) + 1, 0, []
     for d in documents:
@@ -132,14 +174,17 @@ def fit(documents: list[Tokens], steps: int = 300, rate: float = 2.0, ridge: flo
     near = np.zeros((base, 2, n))
     np.add.at(near, (links[:, 0], links[:, 2], y[links[:, 1]]), 1)
     np.add.at(near, (links[:, 1], links[:, 2], y[links[:, 0]]), 1)
-    target = np.eye(n)[y]
+    target, seen = np.eye(n)[y], (np.zeros_like(unary), np.zeros_like(pair))
     for _ in range(steps):
         score = x @ unary + np.einsum("tkl,kml->tm", near, pair)
         p = np.exp(score - score.max(1, keepdims=True))
         wrong = (target - p / p.sum(1, keepdims=True)) / base
-        unary += rate * (x.T @ wrong - ridge * unary)
         step = np.einsum("tm,tkl->kml", wrong, near)
-        pair += rate * ((step + step.transpose(0, 2, 1)) / 2 - ridge * pair)
+        # Steps are scaled by each weight's own history, so rare kinds learn as fast as common ones.
+        for weights, change, past in ((unary, x.T @ wrong, seen[0]), (pair, (step + step.transpose(0, 2, 1)) / 2, seen[1])):
+            change -= ridge * weights
+            past += change * change
+            weights += rate * change / np.sqrt(past + 1e-12)
     return FieldModel(unary, pair)
 
 
@@ -168,8 +213,15 @@ def added_spans(text: str, spans: list[Span], model: FieldModel) -> list[Span]:
     t = tokens_of(text, spans)
     if not (t.label == 0).any():
         return []
+    # Only values that a match stands for somewhere: a label has to come from one.
+    reached = t.label > 0
+    again = t.links[t.links[:, 2] == 1, :2].tolist()
+    for a, b in again + again[::-1]:
+        reached[a] = reached[b] = reached[a] or reached[b]
+    if not (reached & (t.label == 0)).any():
+        return []
     p = marginals(t, model)
-    sure = np.flatnonzero((t.label == 0) & (p[:, 1:].max(1) >= SURE))
+    sure = np.flatnonzero(reached & (t.label == 0) & (p[:, 1:].max(1) >= SURE))
     return [(KINDS[int(p[i, 1:].argmax())], *t.place[i]) for i in sure]
 
 
@@ -184,11 +236,12 @@ _MARKED = tb.byte_table(b"0123456789@")
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> FieldModel:
     """Fit the field on the ``sample`` documents with the smallest hashes that have digits or an at sign."""
-    chosen = (docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("order"))
-              .select("order", F.array_join(F.regexp_extract_all("text", F.lit(r"(\S*\s\S*[0-9@]\S*)"), 1), "\n").alias("text"))
-              .orderBy("order", "text").limit(sample).toArrow())
-    texts = chosen["text"].to_pylist()
-    return fit([tokens_of(x, plain_spans(x)) for x in texts])
+    order = F.xxhash64("text")
+    marked = docs.where(F.col("text").rlike("[0-9@]")).select("text")
+    last = marked.select(order.alias("order")).orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    texts = sorted({r.text for r in marked.where(order <= last).dropDuplicates().collect()}) if last is not None else []
+    rng = random.Random(0)
+    return fit([tokens_of(*with_other_writings(text, rng)) for text in texts])
 
 
 def find_personal_data(docs: DataFrame, model: FieldModel) -> DataFrame:

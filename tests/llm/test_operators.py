@@ -244,3 +244,24 @@ def test_patterns_match_plain_regular_expressions():
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(1, 14)))
         mails = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
         assert [s for s in personal_data.plain_spans(text) if s[0] == "email"] == mails
+
+
+def test_one_writing_of_a_number_labels_another(spark):
+    # All numbers are made up. Half of the texts have a phone number, half a card number, among harmless ones.
+    rng = random.Random(11)
+
+    def card():
+        digits = "4" + "".join(rng.choice("0123456789") for _ in range(14))
+        return next(" ".join(re.findall("....", digits + x)) for x in "0123456789" if personal_data.passes_luhn(digits + x))
+
+    def phone():
+        return "+44 20 " + " ".join("".join(rng.choice("0123456789") for _ in range(4)) for _ in range(2))
+
+    rows = [(k, f"{sentence(k, 9)} {phone() if k % 2 else card()} {sentence(k + 1, 9)} {rng.randrange(10 ** 9)} {rng.randrange(3000)}") for k in range(400)]
+    model = personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = "Call +44 20 7946 0958 today, or 020-7946-0958 at night. Not 020-7111-2222, 020-7111-2222."
+    spans = personal_data.plain_spans(text)
+    added = [(kind, text[start:end]) for kind, start, end in personal_data.added_spans(text, spans, model)]
+    assert [text[start:end] for _, start, end in spans] == ["+44 20 7946 0958"] and added == [("phone", "020-7946-0958")]
+    without_skips = personal_data.FieldModel(model.unary, model.pair * np.array([1, 0])[:, None, None])
+    assert personal_data.added_spans(text, spans, without_skips) == []
