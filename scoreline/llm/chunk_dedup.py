@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from scoreline.llm import textblocks as tb
 from scoreline.llm.shared import text_key, written
-from scoreline.llm.text_spans import LAST_ID, without_spans
+from scoreline.llm.text_spans import LAST_ID, text_mark, without_spans
 
 CUT_BITS = 5
 LEAST, MOST = 24, 1024
@@ -62,14 +62,14 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = pa.array(row, pa.int32())
         yield pa.RecordBatch.from_arrays(
             [pa.array(half[:, 0]), pa.array(half[:, 1]), block.rows.column("doc_id").take(place),
-             block.rows.column("text_key").take(place), pa.array(np.diff(block.starts)[row] if row else [], pa.int64()),
+             block.rows.column("text_key").take(place), block.rows.column("mark").take(place),
              pa.array(start, pa.int64()), pa.array(stop, pa.int64())],
             names=["high", "low", "doc_id", "text_key", "size", "start", "stop"])
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of each document that an earlier place has too: ``id``, ``size`` of the text, ``start``, ``stop``."""
-    chunks = written(docs.mapInArrow(_chunks, "high long, low long, doc_id long, text_key binary, size long, start long, stop long"), "chunks")
+    """Chunks of each document that an earlier place has too: ``id``, ``size`` (the text's mark), ``start``, ``stop``."""
+    chunks = written(docs.withColumn("mark", text_mark()).mapInArrow(_chunks, "high long, low long, doc_id long, text_key binary, size long, start long, stop long"), "chunks")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "start")
     # Most chunks occur once: only the digests that repeat are joined back.
     more = (chunks.groupBy(F.col("high").alias("h"), F.col("low").alias("l")).agg(F.count("*").alias("n")).where("n > 1"))

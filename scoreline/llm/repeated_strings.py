@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from scoreline.llm import collection_bwt
 from scoreline.llm import textblocks as tb
 from scoreline.llm.shared import text_key
-from scoreline.llm.text_spans import LAST_ID, without_spans
+from scoreline.llm.text_spans import LAST_ID, text_mark, without_spans
 
 LENGTH = 50
 GRAM = 8  # as many as fit one 64-bit value
@@ -109,7 +109,7 @@ def _send(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
     for block in tb.blocks(batches, size=SENT_BYTES):
         ids = block.rows.column("doc_id").fill_null(LAST_ID).to_numpy()
         start, end, row, least = pieces(block)
-        size = np.diff(block.starts)
+        size = block.rows.column("mark").to_numpy()
         known = ids[row] > _earliest(_names(block.data, start, end), ids[row])[0]
         out = []
 
@@ -224,6 +224,6 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
-    found = (named.select("doc_id", "text").mapInArrow(lambda b: _send(buckets, b), "bucket int, place binary, data binary")
+    found = (named.select("doc_id", text_mark().alias("mark"), "text").mapInArrow(lambda b: _send(buckets, b), "bucket int, place binary, data binary")
              .groupBy("bucket").applyInArrow(_covered, "id long, size long, start long, stop long"))
     return without_spans(named, found)

@@ -265,3 +265,14 @@ def test_one_writing_of_a_number_labels_another(spark):
     assert [text[start:end] for _, start, end in spans] == ["+44 20 7946 0958"] and added == [("phone", "020-7946-0958")]
     without_skips = personal_data.FieldModel(model.unary, model.pair * np.array([1, 0])[:, None, None])
     assert personal_data.added_spans(text, spans, without_skips) == []
+
+
+def test_texts_of_one_length_without_an_id_lose_only_their_own_bytes(spark):
+    first, a, b = (sentence(70 + k, 200)[:n] for k, n in enumerate((600, 200, 200)))
+    texts = [first, f"{first[100:220]}{a}", f"{b}{first[300:420]}"]
+    frame = spark.createDataFrame([(1, texts[0]), (None, texts[1]), (None, texts[2])], "doc_id long, text string")
+    kept = {bytes(r.kept).decode() for r in repeated_strings.remove_repeated_strings(frame).collect()}
+    assert kept == {first, a, b}
+    whole = spark.createDataFrame([(1, first * 9), (None, a * 9 + first * 9), (None, first * 9 + b * 9)], "doc_id long, text string")
+    left = [bytes(r.kept).decode() for r in chunk_dedup.remove_repeated_chunks(whole).where("doc_id is null").collect()]
+    assert sorted(len(x) for x in left) != [3600, 3600] and any(a in x for x in left) and any(b in x for x in left)
