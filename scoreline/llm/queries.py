@@ -90,8 +90,12 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Personal data in each document: counts by kind, a digest of the plain matches and all spans."""
     docs = read_table(spark, base, "documents")
     found = personal_data.find_personal_data(docs, personal_data.train(docs))
-    counts = [F.size(F.filter("plain", lambda x, kind=kind: F.startswith(x, F.lit(f"{kind}:")))).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+
+    def count(kind: str) -> Column:
+        # A second parameter of the function would be the place in the array.
+        return F.size(F.filter("plain", lambda x: x.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(F.array_join("plain", ",").cast("binary"), 256).alias("base_sha256"),
                         F.array_join("spans", ",").alias("spans"))
 

@@ -18,6 +18,7 @@ from scoreline.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    queries,
     repeated_strings,
     toxicity,
 )
@@ -246,6 +247,14 @@ def test_patterns_match_plain_regular_expressions():
         assert [s for s in personal_data.plain_spans(text) if s[0] == "email"] == mails
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up addresses and numbers.
+    rows = [(1, "a@b.example or c@d.example from 9.9.9.9"), (2, "4111 1111 1111 1111, +44 20 7946 0958"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_personal_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1, 0, 0), (2, 0, 0, 1, 1), (3, 0, 0, 0, 0)]
+
+
 def test_one_writing_of_a_number_labels_another(spark):
     # All numbers are made up. Half of the texts have a phone number, half a card number, among harmless ones.
     rng = random.Random(11)
