@@ -33,6 +33,15 @@ def test_partitioned_store_replaces_only_updated_venues(spark):
     assert [tuple(r) for r in back] == want
 
 
+def test_new_store_is_written_without_a_check_sum_file_per_venue(spark, tmp_path):
+    store = tmp_path / "store"
+    rows = [*ROWS, (None, *ROWS[0][1:])]
+    S.write_partitioned(spark.createDataFrame(rows, S.QUIZ_RESULTS_SCHEMA), str(store))
+    assert len(list(store.rglob("*.parquet"))) == 5 and not list(store.rglob(".*"))
+    back = S.read_partitioned(spark, str(store), S.QUIZ_RESULTS_SCHEMA).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
+
+
 def test_listing_setting_is_restored(spark):
     key = S.LISTING_PARALLELISM
     spark.conf.set(key, "123")
