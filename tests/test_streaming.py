@@ -70,3 +70,17 @@ def test_result_page_stream_matches_batch_merge(spark, sf001, tmp_path):
     rows, _ = results_stream.page_rows(X.result_page_digests(pages))
     want = M.first_write_wins(stored.unionByName(rows))
     assert as_multiset(final.collect()) == as_multiset(want.collect())
+
+
+def test_first_page_batch_writes_every_venue_once(spark, sf001, tmp_path, monkeypatch):
+    def written_again(*_):
+        raise AssertionError("a venue was written twice")
+
+    monkeypatch.setattr(results_stream.S, "overwrite_partitions", written_again)
+    pages = spark.read.parquet(f"{sf001}/result_pages.parquet").limit(20)
+    stored = spark.read.parquet(f"{sf001}/quiz_results.parquet").select(*M.RESULT_COLUMNS).limit(500)
+    src, root = str(tmp_path / "src"), str(tmp_path / "state")
+    feed(pages.limit(0), src, 0)
+    feed(pages, src, 1)
+    merged = results_stream.merge_page_stream(spark, source(spark, pages, src), stored, root)
+    assert merged.count() > 0
