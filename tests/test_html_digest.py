@@ -1,5 +1,7 @@
 """Page digests on small hand-made pages (all markup below is made up for the tests)."""
 
+import pandas as pd
+
 from scoreline.operators import html_digest as H
 
 RESULT_PAGE = """<html><head><script>if(a<b){x="</p>"}</script></head><body>
@@ -75,3 +77,8 @@ def test_venue_page_lines_links_and_title():
 def test_venue_page_without_block():
     d = H.venue_page("<html><body><h1>Closed</h1><div class='venueHero__closed'>gone</div></body></html>")
     assert d["has_block"] is False and d["lines"] is None and d["title"] == "Closed"
+
+
+def test_digests_of_many_pages_are_handed_on_in_parts():
+    sizes = [len(part) for part in H.result_page_digest.func(iter([pd.Series(["<p>"] * 250), pd.Series([], dtype=str)]))]
+    assert sum(sizes) == 250 and max(sizes) <= H.PAGES_AT_ONCE
