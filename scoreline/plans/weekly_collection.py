@@ -21,7 +21,7 @@ from scoreline.operators import extract as X
 from scoreline.operators import leaderboard as L
 from scoreline.operators import merge as M
 from scoreline.operators import refresh as R
-from scoreline.plans.common import spread, table
+from scoreline.plans.common import spread_pages, table
 from scoreline.session import fresh_dir
 from scoreline.sources import files as FS
 from scoreline.sources import tables as S
@@ -63,7 +63,7 @@ def collect_week(spark: SparkSession, state: str, listed: DataFrame, result_page
     pages = (result_pages.select("venue_id", "page", "captured_at", "html").join(reading, "venue_id")
              .where(F.col("max_pages").isNull() | (F.col("page") <= F.col("max_pages"))).drop("known", "max_pages"))
     # The prefix rule reads the parsed pages twice, so they are parsed once and kept.
-    digests = X.result_page_digests(spread(spark, pages)).checkpoint()
+    digests = X.result_page_digests(spread_pages(spark, pages)).checkpoint()
     seen = (R.new_result_rows(digests).withColumn("updated_at", C.ntz(as_of))
             .where(F.col("quiz_date").isNull() | (F.col("quiz_date") <= F.to_date(C.ntz(as_of)))))
     dates = stored.select("venue_id", "quiz_date").distinct()
@@ -101,7 +101,7 @@ def weekly_runs_replay(spark: SparkSession, base: str, state: str | None = None)
     listing = table(spark, base, "listing_pages")
     runs = listing.groupBy(F.to_date("run_at").alias("day")).agg(F.max("run_at").alias("at")).orderBy("day").collect()
     for run in runs:
-        listed = X.listing_venues(spread(spark, listing.where(F.to_date("run_at") == F.lit(run["day"]))))
+        listed = X.listing_venues(spread_pages(spark, listing.where(F.to_date("run_at") == F.lit(run["day"]))))
         listed = listed.where("venue_id is not null").select("venue_id").distinct()
         collect_week(spark, state, listed, table(spark, base, "result_pages"), run["at"].isoformat(sep=" "))
     return stored_results(spark, state)

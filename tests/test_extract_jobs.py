@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from scoreline.operators import extract as X
 from scoreline.operators import refresh as R
+from scoreline.plans.common import spread_pages
 
 CAPTURED = dt.datetime(2026, 12, 31, 12)
 
@@ -124,3 +125,10 @@ def test_pages_that_gave_nothing_are_listed_with_the_reason(spark):
         ("captured_at", [("home", "<div class='venueHero__address'>1 Road</div>"), ("gone", "<h1>Closed</h1>")]))]
     got = {(r.kind, r.url, r.error) for r in X.unusable_pages(*frames).collect()}
     assert got == {("listing", "bare", "no_links"), ("result", "closed", "no_tables"), ("venue", "gone", "no_address")}
+
+
+def test_pages_read_by_one_task_are_dealt_evenly(spark):
+    # as from a file with one row group: many partitions, all rows in the first
+    pages = spark.range(0, 1000, 1, 1).union(spark.range(0, 0, 1, 15))
+    dealt = spread_pages(spark, pages).groupBy(F.spark_partition_id()).count()
+    assert dealt.agg(F.max("count")).first()[0] <= 100

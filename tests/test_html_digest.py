@@ -1,5 +1,7 @@
 """Page digests on small hand-made pages (all markup below is made up for the tests)."""
 
+from html.parser import HTMLParser
+
 import pandas as pd
 
 from scoreline.operators import html_digest as H
@@ -82,3 +84,32 @@ def test_venue_page_without_block():
 def test_digests_of_many_pages_are_handed_on_in_parts():
     sizes = [len(part) for part in H.result_page_digest.func(iter([pd.Series(["<p>"] * 250), pd.Series([], dtype=str)]))]
     assert sum(sizes) == 250 and max(sizes) <= H.PAGES_AT_ONCE
+
+
+def test_plain_and_damaged_markup_give_the_tree_of_the_standard_parser():
+    class Standard(H._TreeBuilder):
+        feed = HTMLParser.feed
+
+    def tree(builder, page):
+        builder.feed(page)
+        builder.close()
+
+        def laid_out(node):
+            return node if isinstance(node, str) else (node.tag, node.attrs, [laid_out(c) for c in node.children])
+
+        return laid_out(builder.root)
+
+    # made-up damage: each piece is put into the pages at several places
+    damage = ["", "<", "&", "</", "<!--", '"', "<script>", "</ script>", "<title>", "<br/>", "<td", "<STYLE>", "<![CDATA[", "<a b=c>", "\x00"]
+    for page in (RESULT_PAGE, LISTING_PAGE):
+        for piece in damage:
+            for at in range(0, len(page), 97):
+                broken = page[:at] + piece + page[at:]
+                assert tree(H._TreeBuilder(), broken) == tree(Standard(), broken)
+
+
+def test_plain_markup_does_not_wait_for_the_standard_parser(monkeypatch):
+    left = []
+    monkeypatch.setattr(HTMLParser, "feed", lambda self, rest: left.append(rest))
+    assert H.result_page(RESULT_PAGE)["dates"][0] == "March 4, 2026"
+    assert left == [""]
