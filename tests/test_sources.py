@@ -94,3 +94,12 @@ def test_json_records_fallback_writes_the_same_files(spark):
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, info.collect()))
         names = sorted(r.file_name for r in spark.read.text(path).select(F.col("_metadata.file_name")).collect())
         assert names == ["10.json", "9.json"]
+
+
+def test_csv_export_is_cut_into_files_of_limited_length(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(FS, "CSV_FILE_ROWS", 2)
+    path = tmp_path / "export"
+    FS.write_csv(results(spark).coalesce(1), str(path))
+    assert len(list(path.glob("part-*"))) == 3
+    back = FS.read_csv(spark, str(path), S.QUIZ_RESULTS_SCHEMA).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(ROWS, key=repr)
