@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from scoreline.session import fresh_dir
@@ -103,3 +104,10 @@ def test_csv_export_is_cut_into_files_of_limited_length(spark, monkeypatch, tmp_
     assert len(list(path.glob("part-*"))) == 3
     back = FS.read_csv(spark, str(path), S.QUIZ_RESULTS_SCHEMA).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(ROWS, key=repr)
+
+
+def test_named_files_are_written_from_arrow_batches(tmp_path):
+    lines = pa.RecordBatch.from_pydict({"name": ["a.json", "a.json", "b.json"], "value": ["é", "2", ""]})
+    written = list(FS._named_file_writer(tmp_path.as_uri())(iter([lines])))
+    assert written[0].to_pydict() == {"name": ["a.json", "b.json"]}
+    assert [(tmp_path / n).read_text("utf-8") for n in ("a.json", "b.json")] == ["é\n2\n", "\n"]
