@@ -35,6 +35,18 @@ def test_ratings_are_within_a_thousandth_of_the_exact_ones(spark, data_root, fol
     assert all(got[k][0] == n and abs(got[k][1] - s) <= 1e-3 * abs(s) for k, (n, s) in want.items())
 
 
+def test_one_task_rates_many_venues_and_all_tasks_a_large_one(spark, data_root, monkeypatch):
+    scores = TS.team_scores(M.first_write_wins(read_table(spark, os.path.join(data_root, "sf0.001"), "quiz_results")))
+    want, sizes = exact(scores.collect()), sorted(r["count"] for r in scores.groupBy("venue_id").count().collect())
+    steps = []
+    monkeypatch.setattr(TS, "_rate_together", lambda scores, *args, solve=TS._rate_together: steps.append(scores.count()) or solve(scores, *args))
+    for limit, together in ((TS.SCORES_AT_ONCE, []), (sizes[-2], [sizes[-1]]), (0, [sum(sizes)])):
+        steps.clear()
+        got = {(r.venue_id, r.team_key): (r.n_quizzes, r.strength) for r in TS.rate_teams(scores, fresh_dir(spark, "strength"), at_once=limit).collect()}
+        assert steps == together and got.keys() == want.keys()
+        assert all(got[k][0] == n and abs(got[k][1] - s) <= 1e-3 * abs(s) for k, (n, s) in want.items())
+
+
 def test_no_scores_give_no_ratings(spark):
     nothing = TS.team_scores(spark.createDataFrame([], QUIZ_RESULTS_SCHEMA))
     assert TS.rate_teams(nothing, fresh_dir(spark, "strength")).count() == 0
