@@ -9,42 +9,65 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreline.session import fresh_dir
-from scoreline.sources.files import CSV_OPTIONS
+from scoreline.sources.csv_records import read_csv_texts
+from scoreline.sources.files import CSV_FILE_ROWS, CSV_OPTIONS
 
 NULL_MARKS = ("", "NA")
 _CHUNK = 8 << 20
 
 
 def write_one_csv(df: DataFrame, path: str) -> None:
-    """Write a table as the single CSV file ``path``, with a header line and nulls as empty fields.
-
-    Rows are turned into text by all tasks. One task then appends the finished parts to each
-    other, a few megabytes at a time, because a file has one writer; it works on bytes alone and
-    appears under its name only when it is whole.
-    """
-    spark = df.sparkSession
-    parts = fresh_dir(spark, "csv-parts")
-    df.write.options(**dict(CSV_OPTIONS, header="false")).csv(parts)
+    """Write a table as the single CSV file ``path``, with a header line and nulls as empty fields."""
+    parts = fresh_dir(df.sparkSession, "csv-parts")
+    df.write.options(**dict(CSV_OPTIONS, header="false", maxRecordsPerFile=CSV_FILE_ROWS)).csv(parts)
     header = ",".join('"' + c.replace('"', '""') + '"' if any(x in c for x in ',"\n\r') else c for c in df.columns) + "\n"
+    join_files(df.sparkSession, parts, path, header)
+
 
-    def append(batches: Iterable) -> Iterator:
+def join_files(spark: SparkSession, parts: str, path: str, header: str) -> None:
+    """Write ``header`` and then all files of the folder ``parts`` as the single file ``path``.
+
+    Where the file system lets several writers fill one file, each task copies one part to its
+    place; elsewhere one task appends them all. Only a few megabytes are held at a time, and the
+    file appears under its name when it is whole.
+    """
+    from pyarrow import fs
+
+    source, folder = fs.FileSystem.from_uri(parts)
+    target, name = fs.FileSystem.from_uri(path)
+    files = sorted((f.path, f.size) for f in source.get_file_info(fs.FileSelector(folder)) if f.base_name.startswith("part-"))
+    begin, places = len(header.encode()), []
+    for file, size in files:
+        places.append((file, begin))
+        begin += size
+    target.create_dir(name.rsplit("/", 1)[0], recursive=True)
+    shared = isinstance(target, fs.LocalFileSystem)
+
+    def copy(batches: Iterable) -> Iterator:
         from pyarrow import fs
 
+        source = fs.FileSystem.from_uri(parts)[0]
         for batch in batches:
-            source, folder = fs.FileSystem.from_uri(parts)
-            target, name = fs.FileSystem.from_uri(path)
-            target.create_dir(name.rsplit("/", 1)[0], recursive=True)
-            files = sorted(f.path for f in source.get_file_info(fs.FileSelector(folder)) if f.base_name.startswith("part-"))
-            with target.open_output_stream(f"{name}.writing") as out:
-                out.write(header.encode())
-                for file in files:
-                    with source.open_input_stream(file) as part:
-                        while chunk := part.read(_CHUNK):
-                            out.write(chunk)
-            target.move(f"{name}.writing", name)
+            for k in batch["id"].to_pylist():
+                if shared:
+                    out = open(f"{name}.writing", "r+b")
+                    out.seek(places[k][1])
+                else:
+                    out = fs.FileSystem.from_uri(path)[0].open_output_stream(f"{name}.writing")
+                    out.write(header.encode())
+                with out:
+                    for file, _ in places[k:k + 1] if shared else places:
+                        with source.open_input_stream(file) as part:
+                            while chunk := part.read(_CHUNK):
+                                out.write(chunk)
             yield batch
 
-    spark.range(0, 1, 1, 1).mapInArrow(append, "id long").collect()
+    if shared:
+        with target.open_output_stream(f"{name}.writing") as out:
+            out.write(header.encode())
+    tasks = len(places) if shared else 1
+    spark.range(0, tasks, 1, max(tasks, 1)).mapInArrow(copy, "id long").write.format("noop").mode("overwrite").save()
+    target.move(f"{name}.writing", name)
 
 
 def read_published_csv(spark: SparkSession, path: str, schema: T.StructType, null_marks: tuple[str, ...] = NULL_MARKS) -> DataFrame:
@@ -52,8 +75,7 @@ def read_published_csv(spark: SparkSession, path: str, schema: T.StructType, nul
 
     Fields are read as text first, since Spark's reader knows a single null mark and not inside quotes.
     """
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
-    rows = spark.read.schema(text).options(**dict(CSV_OPTIONS, mode="FAILFAST")).csv(path)
+    rows = read_csv_texts(spark, path, schema.names, dict(CSV_OPTIONS, mode="FAILFAST"))
     return rows.select(*(F.when(~F.col(f.name).isin(*null_marks), F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema))
 
 
