@@ -3,6 +3,7 @@
 from html.parser import HTMLParser
 
 import pandas as pd
+import pyarrow as pa
 
 from scoreline.operators import html_digest as H
 
@@ -113,3 +114,16 @@ def test_plain_markup_does_not_wait_for_the_standard_parser(monkeypatch):
     monkeypatch.setattr(HTMLParser, "feed", lambda self, rest: left.append(rest))
     assert H.result_page(RESULT_PAGE)["dates"][0] == "March 4, 2026"
     assert left == [""]
+
+
+def test_a_batch_of_pages_is_read_a_few_at_a_time():
+    taken = []
+
+    class Batch(list):
+        def __getitem__(self, part):
+            taken.append(len(found := list.__getitem__(self, part)))
+            return pa.array(found)
+
+    parts = list(H.result_page_digest.func(iter([Batch([RESULT_PAGE, None] * 150)])))
+    assert max(taken) <= H.PAGES_AT_ONCE and sum(taken) == 300
+    assert parts[0][0].as_py()["dates"] == ["March 4, 2026", "Mar 11, 2026", "3/18/2026"] and parts[-1][-1].as_py()["tables"] == []
