@@ -116,6 +116,15 @@ def test_plain_markup_does_not_wait_for_the_standard_parser(monkeypatch):
     assert left == [""]
 
 
+def test_plain_rows_are_read_without_an_element_for_each_cell():
+    rows = "".join(f"<tr><td>{n}</td><td> Fox &amp; Hound<td>{90 - n}</td>\n</tr>\n" for n in range(50))
+    page = f"<table><tr><th>Place Ranking</th><th>Team Name</th><th>Score</th></tr>{rows}</table>"
+    root = H.parse_html(page)
+    assert [node.tag for node in root.iter()] == ["table"] + ["tr"] * 51
+    assert H.result_page(page)["tables"][0]["rows"] == [[str(n), "Fox & Hound", str(90 - n)] for n in range(50)]
+    assert root.text() == "Place RankingTeam NameScore" + "".join(f"{n} Fox & Hound{90 - n}\n\n" for n in range(50))
+
+
 def test_a_batch_of_pages_is_read_a_few_at_a_time():
     taken = []
 
