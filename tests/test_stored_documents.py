@@ -76,3 +76,13 @@ def test_listing_runs_without_venues(spark, tmp_path):
     roster = roster_stream.upsert_listing_stream(spark, stream, start, root).collect()
     assert [(r.venue_id, r.created_at) for r in roster] == [(7, dt.datetime(2026, 1, 11, 6, 30))]
     assert len(list((tmp_path / "state" / "roster").glob("v=*"))) == 2
+
+
+def test_a_week_is_read_before_its_results_become_rows(spark):
+    results = '[{"placing": 1, "team": "Fox", "score": "91.5"}, 5, {"placing": "NA"}]'
+    doc = f'{{"2026-W01": {{"meta": {{"quiz_date": "2026-01-02"}}, "results": {results}}}, "2026-W02": 7}}'
+    flat = L.flatten_documents(spark.createDataFrame([(1, doc), (2, f"{doc} {doc}"), (3, f"[{doc}]")], "venue_id long, doc string"))
+    assert [(r.venue_id, str(r.quiz_date), r.placing, r.team, r.score) for r in flat.collect()] == [
+        (1, "2026-01-02", 1, "Fox", 91), (1, "2026-01-02", None, None, None), (1, "2026-01-02", None, None, None)]
+    per_result = flat._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert "json" not in per_result and "quiz_date" in per_result
